@@ -1,0 +1,21 @@
+"""Size-checked broadcast of small dimension tables.
+
+Code lists and dictionaries are fixed-size, but the library does not take that
+on trust: a side is broadcast only after counting at most ``max_rows + 1`` of
+its rows. A larger side is returned unhinted, and Spark plans a shuffle join
+(with adaptive execution free to switch strategy at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows for a broadcast side; a code list or dictionary is far below it.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
