@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ehrspark.operators import codes as code_ops
+from ehrspark.operators import exposure as exposure_ops
 from ehrspark.operators import index as index_ops
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore
@@ -113,3 +114,83 @@ def combine_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_outcome_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome list entries split into ICD code, term and dotless prefix pattern."""
     return code_ops.prepare_outcome_codes(Extract(spark, data_dir).code_list)
+
+
+# --- drug exposure -----------------------------------------------------------------------
+
+
+def _exposures(ex: Extract) -> DataFrame:
+    return exposure_ops.drug_exposures(ex.drug_issues, code_ops.exposure_products(ex.code_list))
+
+
+def drug_exposures(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Distinct issues of the study products tagged with their substance; stored as ``drug_exposures``."""
+    st = _store(spark, store, "exposure")
+    st.write(_exposures(Extract(spark, data_dir)), "drug_exposures")
+    return st.read("drug_exposures")
+
+
+def first_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First issue date and age per patient and study substance; unexposed patients marked none."""
+    ex = Extract(spark, data_dir)
+    return exposure_ops.first_exposure(ex.patients, _exposures(ex))
+
+
+def issue_periods(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Issue numbering and three-month-gap periods per patient, product and dosage; stored."""
+    st = _store(spark, store, "eras")
+    st.write(exposure_ops.issue_periods(_exposures(Extract(spark, data_dir))), "issue_periods")
+    return st.read("issue_periods")
+
+
+def _drug_eras(ex: Extract) -> DataFrame:
+    periods = exposure_ops.issue_periods(_exposures(ex))
+    return exposure_ops.drug_eras(periods, ex.dosage_lookup, ex.product_dictionary)
+
+
+def drug_eras(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Drug eras from issue periods; stored as ``drug_eras``."""
+    st = _store(spark, store, "eras")
+    st.write(_drug_eras(Extract(spark, data_dir)), "drug_eras")
+    return st.read("drug_eras")
+
+
+def _exposure_cohorts(ex: Extract) -> DataFrame:
+    return exposure_ops.exposure_cohorts(ex.patients, _exposures(ex), code_ops.exposure_drugs(ex.code_list))
+
+
+def exposure_cohorts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every patient for every study drug, exposed or control; stored as ``exposure_cohorts``."""
+    st = _store(spark, store, "exposure")
+    st.write(_exposure_cohorts(Extract(spark, data_dir)), "exposure_cohorts")
+    return st.read("exposure_cohorts")
+
+
+def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per substance: issues, distinct patients, median first-exposure date."""
+    return exposure_ops.exposure_summary(_exposures(Extract(spark, data_dir)))
+
+
+def approx_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per substance: issues, estimated distinct patients, approximate median first-exposure date."""
+    return exposure_ops.approx_exposure_summary(_exposures(Extract(spark, data_dir)))
+
+
+def exposure_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients per drug class and cohort, by substance and by class."""
+    return exposure_ops.exposure_cohort_sizes(_exposure_cohorts(Extract(spark, data_dir)))
+
+
+def _master_patient_index(ex: Extract, **params) -> DataFrame:
+    diag = index_ops.diagnosis_index(
+        ex.patients, ex.observations, code_ops.diagnosis_codes(ex.code_list, params.get("condition", DIAGNOSIS)),
+        params.get("study_start", STUDY_START), params.get("study_end", STUDY_END),
+    )
+    return exposure_ops.master_patient_index(ex.patients, index_ops.baseline_dates(diag), _exposures(ex), ex.hospital)
+
+
+def master_patient_index(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Patient index with registration, death, index and base dates per exposed substance; stored."""
+    st = _store(spark, store, "exposure")
+    st.write(_master_patient_index(Extract(spark, data_dir)), "master_patient_index")
+    return st.read("master_patient_index")

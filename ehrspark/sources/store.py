@@ -56,7 +56,7 @@ class TableStore:
         return f"`{self.namespace}`.`{_check_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(table), self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{_check_name(table)}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
