@@ -12,9 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from ehrspark.operators import codes as code_ops
+from ehrspark.operators import common_model as cdm_ops
+from ehrspark.operators import covariates as covariate_ops
+from ehrspark.operators import dictionary as dictionary_ops
 from ehrspark.operators import exposure as exposure_ops
 from ehrspark.operators import index as index_ops
+from ehrspark.operators import linkage as linkage_ops
+from ehrspark.operators import outcomes as outcome_ops
+from ehrspark.operators import quality as quality_ops
+from ehrspark.sources import ingest
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore
 
@@ -194,3 +203,170 @@ def master_patient_index(spark: SparkSession, data_dir: str, store: TableStore |
     st = _store(spark, store, "exposure")
     st.write(_master_patient_index(Extract(spark, data_dir)), "master_patient_index")
     return st.read("master_patient_index")
+
+
+def _baseline(ex: Extract, condition: str = DIAGNOSIS) -> DataFrame:
+    diag = index_ops.diagnosis_index(
+        ex.patients, ex.observations, code_ops.diagnosis_codes(ex.code_list, condition), STUDY_START, STUDY_END
+    )
+    return index_ops.baseline_dates(diag)
+
+
+def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients both diagnosed and exposed, and exposed patients with no base date."""
+    ex = Extract(spark, data_dir)
+    diag = index_ops.diagnosis_index(
+        ex.patients, ex.observations, code_ops.diagnosis_codes(ex.code_list, DIAGNOSIS), STUDY_START, STUDY_END
+    )
+    return quality_ops.cohort_overlap(diag, index_ops.baseline_dates(diag), _exposures(ex))
+
+
+# --- outcomes and linkage ----------------------------------------------------------------
+
+
+def _outcome_events(ex: Extract) -> DataFrame:
+    patterns = code_ops.prepare_outcome_codes(ex.code_list).select(F.col("lucode").alias("baitcode"))
+    return outcome_ops.outcome_events(ex.hospital, patterns)
+
+
+def outcome_events(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Hospital diagnoses matching an outcome code prefix, one row per pattern; stored."""
+    st = _store(spark, store, "exposure")
+    st.write(_outcome_events(Extract(spark, data_dir)), "outcome_events")
+    return st.read("outcome_events")
+
+
+def link_patients(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Patients with death registration and linkage data attached, dates as delivered; stored."""
+    ex = Extract(spark, data_dir)
+    linked = linkage_ops.link_patients(
+        ex.raw("patient"), {"death": ex.raw("death_registration"), "linkage": ex.raw("linkage_eligibility")}
+    )
+    st = _store(spark, store, "linked")
+    st.write(linked, "linked_patients")
+    return st.read("linked_patients")
+
+
+def linkage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of patients found in each linked data source."""
+    ex = Extract(spark, data_dir)
+    imd = ex.linkage.where(F.col("e2019_imd_5").isNotNull())
+    return linkage_ops.linkage_coverage(
+        ex.patients, {"hes": ex.hospital, "death": ex.deaths, "imd": imd}
+    )
+
+
+# --- common-model tables -----------------------------------------------------------------
+
+
+def _measurements(ex: Extract) -> DataFrame:
+    return cdm_ops.measurements(ex.patients, ex.observations, code_ops.measurement_codes(ex.code_list))
+
+
+def _person(ex: Extract) -> DataFrame:
+    return cdm_ops.person(
+        ex.patients,
+        ex.observations,
+        code_ops.diagnosis_codes(ex.code_list, DIAGNOSIS),
+        ex.deaths,
+        ingest.typed_deprivation(ex.raw("linkage_eligibility")),
+    )
+
+
+def _observation_periods(ex: Extract) -> DataFrame:
+    return cdm_ops.observation_periods(
+        ex.patients, ex.observations, code_ops.measurement_codes(ex.code_list), ex.drug_issues, ex.hospital
+    )
+
+
+def _conditions(ex: Extract) -> DataFrame:
+    return cdm_ops.conditions(ex.hospital, ex.deaths)
+
+
+def measurements(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Common-model measurement table; stored as ``measurement``."""
+    st = _store(spark, store, "cdm")
+    st.write(_measurements(Extract(spark, data_dir)), "measurement")
+    return st.read("measurement")
+
+
+def person(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Common-model person table; stored as ``person``."""
+    st = _store(spark, store, "cdm")
+    st.write(_person(Extract(spark, data_dir)), "person")
+    return st.read("person")
+
+
+def observation_periods(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Common-model observation periods; stored as ``observation_period``."""
+    st = _store(spark, store, "cdm")
+    st.write(_observation_periods(Extract(spark, data_dir)), "observation_period")
+    return st.read("observation_period")
+
+
+def conditions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Common-model conditions from hospital admissions and death causes; stored as ``condition``."""
+    st = _store(spark, store, "cdm")
+    st.write(_conditions(Extract(spark, data_dir)), "condition")
+    return st.read("condition")
+
+
+# --- covariates --------------------------------------------------------------------------
+
+
+def _covariates(ex: Extract) -> DataFrame:
+    return covariate_ops.covariate_observations(ex.observations, code_ops.covariate_codes(ex.code_list))
+
+
+def covariate_observations(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Distinct observations of the covariate codes; stored as ``covariates`` unless it exists."""
+    st = _store(spark, store, "covariates")
+    st.write(_covariates(Extract(spark, data_dir)), "covariates")
+    return st.read("covariates")
+
+
+def covariate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per covariate and study drug issues per ATC code."""
+    ex = Extract(spark, data_dir)
+    return covariate_ops.covariate_counts(_covariates(ex), _exposures(ex), ex.product_dictionary)
+
+
+def plausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covariate observations within their plausible limits; unchecked covariates keep all rows."""
+    ex = Extract(spark, data_dir)
+    return covariate_ops.plausible_values(_covariates(ex), code_ops.covariate_limits(ex.code_list))
+
+
+def baseline_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient with a base date: covariate means and smoking record count over ten calendar years."""
+    ex = Extract(spark, data_dir)
+    return covariate_ops.baseline_measures(_baseline(ex), _covariates(ex))
+
+
+# --- dictionaries and quality ------------------------------------------------------------
+
+
+def moiety_products(spark: SparkSession, data_dir: str, search: str = "OL") -> DataFrame:
+    """Products whose moiety contains ``search`` (any case), ids in long form."""
+    return dictionary_ops.moiety_products(Extract(spark, data_dir).product_dictionary, search)
+
+
+def moiety_atc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct moiety and ATC code pairs of single-ingredient products."""
+    return dictionary_ops.moiety_atc(Extract(spark, data_dir).product_dictionary)
+
+
+def select_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct practice, gender and birth year of research-acceptable patients."""
+    raw = Extract(spark, data_dir).raw("patient")
+    return quality_ops.select_distinct(raw, ["pracid", "gender", "yob"], F.col("acceptable") == 1)
+
+
+def prebirth_consultations(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Consultations dated in a year before birth; both they and the cleaned table are stored."""
+    ex = Extract(spark, data_dir)
+    flagged = quality_ops.flag_prebirth_consultations(ex.consultations, ex.patients)
+    st = _store(spark, store, "quality")
+    st.write(quality_ops.prebirth_consultations(flagged), "prebirth_consultations")
+    st.write(quality_ops.cleaned_consultations(flagged), "consultations_clean")
+    return st.read("prebirth_consultations")
