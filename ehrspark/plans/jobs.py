@@ -23,6 +23,8 @@ from ehrspark.operators import index as index_ops
 from ehrspark.operators import linkage as linkage_ops
 from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import quality as quality_ops
+from ehrspark.operators import sampling as sampling_ops
+from ehrspark.operators.dimensions import bounded_broadcast
 from ehrspark.sources import ingest
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore
@@ -370,3 +372,84 @@ def prebirth_consultations(spark: SparkSession, data_dir: str, store: TableStore
     st.write(quality_ops.prebirth_consultations(flagged), "prebirth_consultations")
     st.write(quality_ops.cleaned_consultations(flagged), "consultations_clean")
     return st.read("prebirth_consultations")
+
+
+# --- matching, pseudo index ages and study arms ------------------------------------------
+
+MATCH_CONDITION = "mouth_ulcer"
+DONOR_STUDY = "asthma"
+DONORS = 50
+CONTROL_MAX_YEAR = 2000
+
+
+def _matching_sets(ex: Extract, condition: str = MATCH_CONDITION) -> tuple[DataFrame, DataFrame]:
+    eligible = sampling_ops.eligible_patients(ex.raw("patient"), ex.practices, ex.linkage, ingest.LINKAGE_FLAGS)
+    codes = code_ops.cohort_codes(ex.code_list, [condition]).select("medcodeid")
+    case_ids = ex.observations.select("patid", "medcodeid").join(
+        bounded_broadcast(codes), "medcodeid", "left_semi"
+    ).select("patid")
+    return sampling_ops.split_cases(eligible, case_ids)
+
+
+def matching_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linkage-eligible cases and candidate pool per (region, yob, gender) stratum."""
+    cases, candidates = _matching_sets(Extract(spark, data_dir))
+    return sampling_ops.matching_plan(cases, candidates)
+
+
+def matched_controls(
+    spark: SparkSession, data_dir: str, seed: int = SEED, store: TableStore | None = None
+) -> DataFrame:
+    """Five frequency-matched controls per case with a (yob, gender) fallback; stored, replacing an older table."""
+    cases, candidates = _matching_sets(Extract(spark, data_dir))
+    st = _store(spark, store, "matching")
+    st.write(sampling_ops.matched_controls(cases, candidates, seed), "matched_cohort", overwrite=True)
+    return st.read("matched_cohort")
+
+
+def matched_controls_capped(
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_year: int = CONTROL_MAX_YEAR, store: TableStore | None = None
+) -> DataFrame:
+    """Four-pass matching with controls born by ``max_year``; stored, replacing an older table."""
+    cases, candidates = _matching_sets(Extract(spark, data_dir))
+    st = _store(spark, store, "matching")
+    st.write(sampling_ops.matched_controls_capped(cases, candidates, seed, max_year), "matched_cohort_capped", overwrite=True)
+    return st.read("matched_cohort_capped")
+
+
+def _cases(ex: Extract) -> DataFrame:
+    return index_ops.case_index(ex.patients, ex.observations, code_ops.cohort_codes(ex.code_list))
+
+
+def sampled_index_ages(spark: SparkSession, data_dir: str, seed: int = SEED, store: TableStore | None = None) -> DataFrame:
+    """Cases with their own index age, everyone else with an age drawn from the cases'; stored."""
+    ex = Extract(spark, data_dir)
+    st = _store(spark, store, "casecontrol")
+    st.write(sampling_ops.sampled_index_ages(ex.patients, _cases(ex), seed), "index_ages")
+    return st.read("index_ages")
+
+
+def filter_index_ages(
+    spark: SparkSession, data_dir: str, cohort: str = "cases", codetype: str = "mouth%", seed: int = SEED
+) -> DataFrame:
+    """Pseudo-index rows matching a cohort and a code-type LIKE pattern."""
+    ex = Extract(spark, data_dir)
+    ages = sampling_ops.sampled_index_ages(ex.patients, _cases(ex), seed)
+    return sampling_ops.filter_index_ages(ages, cohort, codetype)
+
+
+def mean_index_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, cases at their own index age and controls at the study's mean case age."""
+    ex = Extract(spark, data_dir)
+    return sampling_ops.mean_index_ages(ex.patients, _cases(ex))
+
+
+def study_cohorts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Case, control or dropped per patient and study, with donor cases returned as controls."""
+    ex = Extract(spark, data_dir)
+    return sampling_ops.study_cohorts(ex.patients, _cases(ex), seed, DONOR_STUDY, DONORS)
+
+
+def study_cohort_sizes(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Cases, controls and dropped patients per study."""
+    return sampling_ops.study_cohort_sizes(study_cohorts(spark, data_dir, seed))
