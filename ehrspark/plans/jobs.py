@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ehrspark.operators import codes as code_ops
 from ehrspark.operators import common_model as cdm_ops
 from ehrspark.operators import covariates as covariate_ops
+from ehrspark.operators import enrichment as enrich_ops
 from ehrspark.operators import dictionary as dictionary_ops
 from ehrspark.operators import exposure as exposure_ops
 from ehrspark.operators import index as index_ops
@@ -24,8 +25,10 @@ from ehrspark.operators import linkage as linkage_ops
 from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import quality as quality_ops
 from ehrspark.operators import sampling as sampling_ops
+from ehrspark.operators import summaries as summary_ops
 from ehrspark.operators.dimensions import bounded_broadcast
 from ehrspark.sources import ingest
+from ehrspark.sources.export import export_delimited, read_delimited
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore
 
@@ -453,3 +456,117 @@ def study_cohorts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def study_cohort_sizes(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Cases, controls and dropped patients per study."""
     return sampling_ops.study_cohort_sizes(study_cohorts(spark, data_dir, seed))
+
+
+# --- pre-index summaries -----------------------------------------------------------------
+
+
+def _consultation_summary(ex: Extract) -> DataFrame:
+    return summary_ops.consultation_summary(_cases(ex), ex.consultations, ex.patients)
+
+
+def consultation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per case and study: first and last consultation before index, month span, distinct consultations."""
+    return _consultation_summary(Extract(spark, data_dir))
+
+
+def consultation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pre-index consultation rate per cohort and study over cases who consulted."""
+    return summary_ops.consultation_rates(_consultation_summary(Extract(spark, data_dir)))
+
+
+def observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per case, study and symptom code before index: occurrences, week span, ages, dictionary terms."""
+    ex = Extract(spark, data_dir)
+    return summary_ops.observation_summary(
+        _cases(ex), ex.observations, ex.patients, code_ops.symptom_codes(ex.code_list), ex.medical_dictionary
+    )
+
+
+# --- enrichment --------------------------------------------------------------------------
+
+CONTRAST_STUDY = "mouth_ulcer"
+
+
+def _members(ex: Extract) -> DataFrame:
+    return enrich_ops.members_from_mean_ages(sampling_ops.mean_index_ages(ex.patients, _cases(ex)), ex.patients)
+
+
+def _code_annotation(ex: Extract) -> DataFrame:
+    return ex.medical_dictionary.select("medcodeid", "term", "snomedctconceptid")
+
+
+def g_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and symptom code: 2x2 G statistic, p-value and ratio from distinct-patient counts."""
+    ex = Extract(spark, data_dir)
+    return enrich_ops.g_test_report(_members(ex), ex.observations, code_ops.symptom_codes(ex.code_list))
+
+
+def adjust_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted p-values of every tested code per study by five correction methods."""
+    return enrich_ops.adjust_pvalues(g_test(spark, data_dir))
+
+
+def enrichment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symptom codes over-represented in cases, counting events, Bonferroni-adjusted and annotated."""
+    ex = Extract(spark, data_dir)
+    return enrich_ops.enrichment_report(
+        _members(ex), ex.observations, code_ops.symptom_codes(ex.code_list), _code_annotation(ex), distinct_patients=False
+    )
+
+
+def enrichment_patients(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Symptom codes over-represented in cases, counting patients; stored and exported as CSV."""
+    ex = Extract(spark, data_dir)
+    report = enrich_ops.enrichment_report(
+        _members(ex), ex.observations, code_ops.symptom_codes(ex.code_list), _code_annotation(ex), distinct_patients=True
+    )
+    st = _store(spark, store, "casecontrol")
+    st.write(report, "enrichment_patients")
+    export_delimited(st.read("enrichment_patients"), st.export_path("enrichment_patients"), ",", single_file=True)
+    return st.read("enrichment_patients")
+
+
+def enrichment_by_concept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symptom enrichment tested per clinical concept, repeated for each listed code of a passing concept."""
+    ex = Extract(spark, data_dir)
+    listed = code_ops.lookup_codes(ex.medical_dictionary, code_ops.symptom_codes(ex.code_list))
+    return enrich_ops.enrichment_by_concept(
+        _members(ex), ex.observations, listed.select("medcodeid", "snomedctconceptid"), listed.select("medcodeid", "term")
+    )
+
+
+def enrichment_curated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symptom enrichment over curated codes (one term each, category id 11 to 32), counting events."""
+    ex = Extract(spark, data_dir)
+    curated = code_ops.curate_symptom_codes(ex.medical_dictionary, code_ops.symptom_codes(ex.code_list))
+    annotation = curated.join(ex.medical_dictionary.select("medcodeid", "snomedctconceptid"), "medcodeid", "inner")
+    return enrich_ops.enrichment_report(
+        _members(ex), ex.observations, curated.select("medcodeid"), annotation, distinct_patients=False
+    )
+
+
+def enrichment_sampled_ages(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Symptom enrichment counting patients, controls at drawn pseudo index ages, donor cases as controls."""
+    ex = Extract(spark, data_dir)
+    cases = _cases(ex)
+    members = enrich_ops.members_from_sampled_ages(
+        sampling_ops.study_cohorts(ex.patients, cases, seed, DONOR_STUDY, DONORS),
+        sampling_ops.sampled_index_ages(ex.patients, cases, seed),
+    )
+    return enrich_ops.enrichment_report(
+        members, ex.observations, code_ops.symptom_codes(ex.code_list), _code_annotation(ex), distinct_patients=True
+    )
+
+
+def code_contrast(spark: SparkSession, data_dir: str, study: str = CONTRAST_STUDY) -> DataFrame:
+    """Per symptom code and arm of one study: patients and min, max, mean events, with case shares."""
+    ex = Extract(spark, data_dir)
+    return enrich_ops.code_contrast(_members(ex), ex.observations, code_ops.symptom_codes(ex.code_list), study)
+
+
+def ranked_codes(spark: SparkSession, data_dir: str, study: str = CONTRAST_STUDY) -> DataFrame:
+    """Codes with case share above one half and at least five case patients, ranked by mean case frequency."""
+    ex = Extract(spark, data_dir)
+    contrast = enrich_ops.code_contrast(_members(ex), ex.observations, code_ops.symptom_codes(ex.code_list), study)
+    return enrich_ops.ranked_codes(contrast, ex.medical_dictionary)

@@ -52,6 +52,16 @@ class TableStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
         return cls(spark, f"{_check_name(prefix)}_{stamp}_{uuid.uuid4().hex[:8]}")
 
+    def location(self) -> str:
+        """Storage location of the namespace."""
+        rows = self.spark.sql(f"DESCRIBE NAMESPACE EXTENDED `{self.namespace}`").collect()
+        info = {r[0].lower(): r[1] for r in rows}
+        return info["location"].rstrip("/")
+
+    def export_path(self, name: str) -> str:
+        """Folder for a delimited export named ``name`` beside the namespace's tables."""
+        return f"{self.location()}/exports/{_check_name(name)}"
+
     def qualified(self, table: str) -> str:
         return f"`{self.namespace}`.`{_check_name(table)}`"
 
