@@ -104,8 +104,9 @@ def extract_tables(raw: Callable[[str], DataFrame]) -> dict[str, Callable[[], Da
 def read_delivery(spark: SparkSession, folder: str, pattern: str, sep: str = "\t") -> DataFrame:
     """Read delimited delivery files under ``folder`` whose names match the glob ``pattern``.
 
-    Every column is text, headers name the columns, ``NA`` and empty fields
-    are NULL and outer spaces are trimmed; files are found at any depth.
+    Every column is text exactly as delivered (outer spaces kept; dates and
+    ids are trimmed when typed), headers name the columns, ``NA`` and empty
+    fields are NULL, and files are found at any depth.
     """
     return (
         spark.read.option("sep", sep)
@@ -113,8 +114,8 @@ def read_delivery(spark: SparkSession, folder: str, pattern: str, sep: str = "\t
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("nullValue", "NA")
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .csv(folder)
