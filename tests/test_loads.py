@@ -40,7 +40,13 @@ def test_typed_ingest_from_text_matches_parquet(spark, scratch):
     """Delimited text (every column a string) types to the same rows as the Parquet delivery."""
     raw = Extract(spark, data_dir("sf0.001")).raw("observation")
     folder = str(scratch / "delivery-obs")
-    raw.write.option("sep", "\t").option("header", True).csv(folder)
+    (
+        raw.write.option("sep", "\t")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     text = read_delivery(spark, folder, "*.csv")
     a = ingest.typed_observations(raw)
     b = ingest.typed_observations(text)
