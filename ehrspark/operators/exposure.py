@@ -66,19 +66,7 @@ def issue_periods(exposures: DataFrame, max_gap_months: int = MAX_GAP_MONTHS) ->
     """
     group = [F.col(c) for c in PERIOD_GROUP]
     issues = exposures.where(F.col("issuedate").isNotNull()).select(*PERIOD_GROUP, "issuedate")
-    days = issues.groupBy(*PERIOD_GROUP, "issuedate").agg(F.count(F.lit(1)).alias("n"))
-    by_day = Window.partitionBy(*group).orderBy("issuedate")
-    prev_day = F.lag("issuedate").over(by_day)
-    days = days.select(
-        *PERIOD_GROUP,
-        "issuedate",
-        (F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("before"),
-        prev_day.alias("prev_day"),
-        F.coalesce(month_diff("issuedate", prev_day), F.lit(0)).alias("day_monthdiff"),
-    ).withColumn(
-        "period_group",
-        F.sum(F.when(F.col("day_monthdiff") > F.lit(max_gap_months), 1).otherwise(0)).over(by_day).cast("bigint"),
-    )
+    days = day_periods(issues.groupBy(*PERIOD_GROUP, "issuedate").agg(F.count(F.lit(1)).alias("n")), max_gap_months)
     within_day = Window.partitionBy(*group, F.col("issuedate")).orderBy(F.lit(1))
     place = F.row_number().over(within_day)
     # A NULL dosage is a group of its own, so the day rows are matched null-safely.
@@ -99,6 +87,28 @@ def issue_periods(exposures: DataFrame, max_gap_months: int = MAX_GAP_MONTHS) ->
     )
 
 
+def day_periods(days: DataFrame, max_gap_months: int = MAX_GAP_MONTHS) -> DataFrame:
+    """Issue periods on distinct issue days.
+
+    ``days`` has one row per patient, product, dosage and issue day, with the
+    day's issue count ``n``. Adds ``before`` (issues on earlier days),
+    ``prev_day``, ``day_monthdiff`` and ``period_group``. The ordered window
+    sees at most one row per calendar day of a group.
+    """
+    by_day = Window.partitionBy(*[F.col(c) for c in PERIOD_GROUP]).orderBy("issuedate")
+    prev_day = F.lag("issuedate").over(by_day)
+    return days.select(
+        *PERIOD_GROUP,
+        "issuedate",
+        (F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("before"),
+        prev_day.alias("prev_day"),
+        F.coalesce(month_diff("issuedate", prev_day), F.lit(0)).alias("day_monthdiff"),
+    ).withColumn(
+        "period_group",
+        F.sum(F.when(F.col("day_monthdiff") > F.lit(max_gap_months), 1).otherwise(0)).over(by_day).cast("bigint"),
+    )
+
+
 def drug_eras(periods: DataFrame, dosage_lookup: DataFrame, product_dictionary: DataFrame, dose_unit: str = "MG") -> DataFrame:
     """Collapse issue periods into eras with first and last issue, ATC code, moiety and daily dose.
 

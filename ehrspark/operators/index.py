@@ -57,8 +57,23 @@ def case_index(
 
     Columns: patid, cohort, codetype, case, indexage, indexdate, indexcode.
     """
+    return cases_from_first_events(first_events(observations, codes), patients, min_age, max_age, cohort)
+
+
+def first_events(observations: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per patient and condition type, the ``first_event`` struct ``f`` of the listed observations.
+
+    Minima combine: the minimum over several deliveries' results equals the
+    result over all their rows, which lets a stream keep these rows as state.
+    """
     events = coded_events(observations.select("patid", "medcodeid", "obsdate"), codes)
-    first = events.groupBy("patid", "codetype").agg(first_event("obsdate", "medcodeid").alias("f"))
+    return events.groupBy("patid", "codetype").agg(first_event("obsdate", "medcodeid").alias("f"))
+
+
+def cases_from_first_events(
+    first: DataFrame, patients: DataFrame, min_age: int = 0, max_age: int = 16, cohort: str = "cases"
+) -> DataFrame:
+    """Case rows from first events (``patid, codetype, f``): dated, within the age range."""
     age = age_at(F.col("f.date"), F.col("yob"))
     return (
         first.where(~F.col("f.undated"))

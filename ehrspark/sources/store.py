@@ -69,7 +69,14 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.namespace}.{_check_name(table)}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The stored table, with its file listing refreshed so writes from other sessions show."""
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def bound_to(self, spark: SparkSession) -> TableStore:
+        """The same namespace seen through another session, such as a stream's micro-batch session."""
+        return TableStore(spark, self.namespace)
 
     def rows(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
