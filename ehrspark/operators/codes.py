@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ehrspark.functions.dates import parse_date
 from ehrspark.functions.keys import code_as_id
+from ehrspark.operators.dimensions import bounded_broadcast, checkpointed
 
 
 def list_rows(code_list: DataFrame, list_name: str) -> DataFrame:
@@ -159,3 +160,27 @@ def stack_code_lists(lists: dict[str, DataFrame], label: str = "list_name") -> D
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def code_patient_counts(observations: DataFrame, relative_sd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Estimated distinct patients per medical code, exact for small codes.
+
+    Every code gets a HyperLogLog++ estimate from one partial aggregate, whose
+    buffer has a fixed size however many rows a code holds. Codes estimated at
+    or below ``exact_below`` patients are then counted exactly from their own
+    rows, which are few by definition.
+    """
+    pairs = observations.select("medcodeid", "patid")
+    estimates = checkpointed(
+        pairs.groupBy("medcodeid").agg(F.approx_count_distinct("patid", relative_sd).alias("est"))
+    )
+    small = estimates.where(F.col("est") <= F.lit(exact_below)).select("medcodeid")
+    exact = (
+        pairs.join(bounded_broadcast(small), "medcodeid", "left_semi")
+        .distinct()
+        .groupBy("medcodeid")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return estimates.join(exact, "medcodeid", "left").select(
+        "medcodeid", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("patients_est")
+    )

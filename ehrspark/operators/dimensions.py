@@ -35,3 +35,15 @@ def bounded_rows(df: DataFrame, max_rows: int = 10_000) -> list:
     if len(rows) > max_rows:
         raise DimensionTooLargeError(f"expected at most {max_rows} rows")
     return rows
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` at a reliable checkpoint when the session names a checkpoint folder.
+
+    Used to cut a growing plan or to reuse a small intermediate result without
+    recomputing it. Without a configured folder the plan is returned
+    unchanged; results are the same, only the lineage stays long.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.functions.keys import draw_key
-from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows
+from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows, checkpointed
 
 # Draw keys are 60-bit; the top bits select one of 2**BUCKET_BITS buckets.
 KEY_BITS = 60
@@ -68,17 +68,6 @@ def take_smallest(
     return whole.unionByName(boundary).drop("_bucket", "_whole", "_need")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut a growing plan at a reliable checkpoint when the session names a checkpoint folder.
-
-    Without a configured folder the plan is returned unchanged; the result is
-    the same, only the lineage stays long.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 # --- matching --------------------------------------------------------------------------
 
 

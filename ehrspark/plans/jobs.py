@@ -28,7 +28,8 @@ from ehrspark.operators import sampling as sampling_ops
 from ehrspark.operators import summaries as summary_ops
 from ehrspark.operators.dimensions import bounded_broadcast
 from ehrspark.sources import ingest
-from ehrspark.sources.export import export_delimited, read_delimited
+from ehrspark.sources.export import export_delimited as export_delimited_file
+from ehrspark.sources.export import read_delimited
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore
 
@@ -523,7 +524,7 @@ def enrichment_patients(spark: SparkSession, data_dir: str, store: TableStore |
     )
     st = _store(spark, store, "casecontrol")
     st.write(report, "enrichment_patients")
-    export_delimited(st.read("enrichment_patients"), st.export_path("enrichment_patients"), ",", single_file=True)
+    export_delimited_file(st.read("enrichment_patients"), st.export_path("enrichment_patients"), ",", single_file=True)
     return st.read("enrichment_patients")
 
 
@@ -570,3 +571,32 @@ def ranked_codes(spark: SparkSession, data_dir: str, study: str = CONTRAST_STUDY
     ex = Extract(spark, data_dir)
     contrast = enrich_ops.code_contrast(_members(ex), ex.observations, code_ops.symptom_codes(ex.code_list), study)
     return enrich_ops.ranked_codes(contrast, ex.medical_dictionary)
+
+
+def approx_code_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per medical code over the whole observation table."""
+    return code_ops.code_patient_counts(Extract(spark, data_dir).observations)
+
+
+def export_delimited(spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED) -> DataFrame:
+    """Export enriched codes as one CSV file and each study's patient list as tab-separated text.
+
+    Returns ``(export, study, rows)`` counted from the written files.
+    """
+    ex = Extract(spark, data_dir)
+    st = _store(spark, store, "exports")
+    members = _members(ex)
+    events = enrich_ops.member_events(members, ex.observations, code_ops.symptom_codes(ex.code_list))
+    tests = enrich_ops.g_test(enrich_ops.count_by_arm(events, "medcodeid", True), enrich_ops.arm_totals(members))
+    enriched = enrich_ops.significant(tests).select("study", "medcodeid", *enrich_ops.RESULT_COLUMNS)
+    st.write(enriched, "enriched_codes")
+    csv_path = export_delimited_file(st.read("enriched_codes"), st.export_path("enriched_codes"), ",", single_file=True)
+    cohorts = sampling_ops.study_cohorts(ex.patients, _cases(ex), seed, DONOR_STUDY, DONORS)
+    st.write(cohorts.where(F.col("cohort") != "drop"), "study_patients")
+    tsv_path = st.export_path("study_patients")
+    st.read("study_patients").write.mode("errorifexists").partitionBy("study").option("sep", "\t").option(
+        "header", True
+    ).csv(tsv_path)
+    csv_rows = read_delimited(spark, csv_path, ",").select(F.lit("enriched_codes").alias("export"), F.lit(None).cast("string").alias("study"))
+    tsv_rows = read_delimited(spark, tsv_path, "\t").select(F.lit("study_patients").alias("export"), "study")
+    return csv_rows.unionByName(tsv_rows).groupBy("export", "study").agg(F.count(F.lit(1)).alias("rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrspark.sources import ingest
+from ehrspark.sources.files import existing_paths, named_paths
 from ehrspark.sources.store import TableStore, WriteResult, report
 
 STATUS_TABLE = "load_status"
@@ -102,13 +103,15 @@ def extract_tables(raw: Callable[[str], DataFrame]) -> dict[str, Callable[[], Da
 
 
 def read_delivery(spark: SparkSession, folder: str, pattern: str, sep: str = "\t") -> DataFrame:
-    """Read delimited delivery files under ``folder`` whose names match the glob ``pattern``.
+    """Read delimited delivery files of ``folder`` whose names match the glob ``pattern``.
 
-    Every column is text exactly as delivered (outer spaces kept; dates and
-    ids are trimmed when typed), headers name the columns, ``NA`` and empty
-    fields are NULL, and files are found at any depth.
+    Files (or folders of part files) named by the pattern directly in
+    ``folder`` or one level down are read; failing those, matching file names
+    are searched at any depth. Every column is text exactly as delivered
+    (outer spaces kept; dates and ids are trimmed when typed), headers name
+    the columns, and ``NA`` and empty fields are NULL.
     """
-    return (
+    reader = (
         spark.read.option("sep", sep)
         .option("header", True)
         .option("inferSchema", False)
@@ -116,13 +119,45 @@ def read_delivery(spark: SparkSession, folder: str, pattern: str, sep: str = "\t
         .option("nullValue", "NA")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .csv(folder)
     )
+    named = existing_paths(spark, named_paths(folder, pattern))
+    if named:
+        return reader.csv(named)
+    return reader.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).csv(folder)
 
 
 def study_patient_rows(patients: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``patid`` is a research-acceptable patient (``acceptable = 1``)."""
     study = patients.where(F.col("acceptable") == 1).select("patid").distinct()
     return rows.join(study, "patid", "left_semi")
+
+
+def ingest_problem_files(spark: SparkSession, folder: str, store: TableStore, overwrite: bool = False) -> WriteResult:
+    """Load ``*Problem*.txt`` deliveries as the typed problem table (eight columns, dates parsed)."""
+    return store.write(ingest.typed_problems(read_delivery(spark, folder, "*Problem*.txt")), "problems", overwrite=overwrite)
+
+
+def ingest_referral_files(spark: SparkSession, folder: str, store: TableStore, overwrite: bool = False) -> WriteResult:
+    """Load ``*Referral*.txt`` deliveries with every column kept as delivered text."""
+    return store.write(read_delivery(spark, folder, "*Referral*.txt"), "referrals", overwrite=overwrite)
+
+
+def merge_staff_files(spark: SparkSession, folder: str, store: TableStore, table: str = "staff") -> WriteResult:
+    """Merge ``*Staff*.txt`` deliveries into ``table`` without whole-row duplicates, keeping every column.
+
+    Files may carry different columns; rows are aligned by column name with
+    missing columns NULL, and stored rows are aligned the same way before new
+    rows are appended.
+    """
+    rows = read_delivery(spark, folder, "*Staff*.txt")
+    if store.exists(table):
+        stored = store.read(table)
+        missing = [c for c in rows.columns if c not in stored.columns]
+        if missing:
+            widened = stored.unionByName(rows.limit(0), allowMissingColumns=True)
+            store.write(widened, f"{table}_widened", overwrite=True)
+            store.write(store.read(f"{table}_widened"), table, overwrite=True)
+            store.drop(f"{table}_widened")
+        cols = store.read(table).columns
+        rows = rows.unionByName(store.read(table).limit(0), allowMissingColumns=True).select(*cols)
+    return merge_distinct(store, table, rows)

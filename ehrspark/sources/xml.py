@@ -6,63 +6,49 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ehrspark.sources.files import existing_paths, input_files, named_paths
 from ehrspark.sources.store import TableStore, WriteResult, report
 
-# Drug dictionary release files: table name, file name glob and record tag.
+# Drug dictionary release files: table name, file name pattern and record tag.
 DRUG_DICTIONARY_FILES = (
-    ("vtm", "f_vtm*.xml", "VTM"),
-    ("bnf", "f_bnf*.xml", "VMP"),
-    ("vmp", "f_vmp[0-9]*.xml", "VMP"),
-    ("amp", "f_amp[0-9]*.xml", "AMP"),
-    ("vmpp", "f_vmpp*.xml", "VMPP"),
-    ("ampp", "f_ampp*.xml", "AMPP"),
-    ("ing", "f_ingre*.xml", "ING"),
-    ("info", "f_lookup*.xml", "INFO"),
+    ("vtm", "f_vtm*", "VTM"),
+    ("bnf", "f_bnf*", "VMP"),
+    ("vmp", "f_vmp[0-9]*", "VMP"),
+    ("amp", "f_amp[0-9]*", "AMP"),
+    ("vmpp", "f_vmpp*", "VMPP"),
+    ("ampp", "f_ampp*", "AMPP"),
+    ("ing", "f_ingre*", "ING"),
+    ("info", "f_lookup*", "INFO"),
 )
 # The release version is the part of the moiety file name between these.
 VERSION_PATTERN = re.compile(r"^f_vtm2_(.+)\.xml$")
 
 
-def read_xml_records(spark: SparkSession, path: str, row_tag: str, pattern: str | None = None) -> DataFrame:
+def read_xml_records(spark: SparkSession, paths: str | list[str], row_tag: str) -> DataFrame:
     """One row per ``row_tag`` element at any depth, one text column per child tag.
 
     A child absent from an element is NULL. Nothing is inferred: values stay
     text, and nested children keep their structure as a struct.
     """
-    reader = (
-        spark.read.format("xml")
-        .option("rowTag", row_tag)
-        .option("inferSchema", False)
-        .option("recursiveFileLookup", True)
-    )
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(path)
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("inferSchema", False)
+    return reader.load([paths] if isinstance(paths, str) else list(paths))
 
 
-def _has_files(spark: SparkSession, path: str, pattern: str) -> bool:
-    schema = T.StructType([T.StructField("value", T.StringType())])
-    try:
-        probe = spark.read.schema(schema).option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(path)
-        return probe.inputFiles() != []
-    except Exception as exc:  # a glob that matches nothing is reported as a missing path
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+def read_release_entity(spark: SparkSession, path: str, pattern: str, row_tag: str) -> DataFrame | None:
+    """Records of one release entity, or None when the release has no such file."""
+    present = existing_paths(spark, named_paths(path, pattern))
+    return read_xml_records(spark, present, row_tag) if present else None
 
 
 def release_version(spark: SparkSession, path: str) -> str | None:
     """Release version named in the moiety file, e.g. ``f_vtm2_3070120.xml`` gives ``3070120``."""
-    schema = T.StructType([T.StructField("value", T.StringType())])
-    if not _has_files(spark, path, "f_vtm*.xml"):
-        return None
-    names = spark.read.schema(schema).option("recursiveFileLookup", True).option("pathGlobFilter", "f_vtm*.xml").text(path).inputFiles()
-    for name in sorted(names):
-        m = VERSION_PATTERN.match(name.rsplit("/", 1)[-1])
-        if m:
-            return m.group(1)
+    for g in existing_paths(spark, named_paths(path, "f_vtm*")):
+        for name in sorted(input_files(spark, g)):
+            for part in name.split("/"):
+                m = VERSION_PATTERN.match(part)
+                if m:
+                    return m.group(1)
     return None
 
 
@@ -74,9 +60,9 @@ def ingest_drug_dictionary(spark: SparkSession, path: str, store: TableStore, ov
     """
     results: list[WriteResult] = []
     for table, pattern, tag in DRUG_DICTIONARY_FILES:
-        if not _has_files(spark, path, pattern):
-            continue
-        results.append(store.write(read_xml_records(spark, path, tag, pattern), table, overwrite=overwrite))
+        records = read_release_entity(spark, path, pattern, tag)
+        if records is not None:
+            results.append(store.write(records, table, overwrite=overwrite))
     version = release_version(spark, path)
     info = spark.createDataFrame([(version,)], "version string").select(F.col("version"))
     results.append(store.write(info, "release", overwrite=overwrite))
