@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.functions.keys import draw_key
-from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows, checkpointed
+from ehrspark.operators.dimensions import checkpointed
 
 # Draw keys are 60-bit; the top bits select one of 2**BUCKET_BITS buckets.
 KEY_BITS = 60
@@ -192,13 +192,15 @@ def matched_controls_capped(
 # --- pseudo index ages and study arms --------------------------------------------------
 
 
-def sampled_index_ages(patients: DataFrame, cases: DataFrame, seed: int) -> DataFrame:
-    """Every patient per condition type: cases keep their age, others draw a case age with replacement.
+def sampled_index_ages(patients: DataFrame, cases: DataFrame, condition_types: Sequence[str], seed: int) -> DataFrame:
+    """Every patient per condition type with cases: cases keep their age, others draw a case age.
 
-    Each case of the type is equally likely. A non-case's date is 1 July of
-    ``yob + iage``. The draw finds the hash of ``(seed, type, patid)`` modulo
-    the case count in the type's cumulative age histogram, which has one row
-    per type and age and is broadcast after a size check.
+    Draws are with replacement and each case of the type is equally likely. A
+    non-case's date is 1 July of ``yob + iage``. The draw finds the hash of
+    ``(seed, type, patid)`` modulo the case count in the type's cumulative age
+    histogram. ``condition_types`` lists the types that may have cases (from
+    the code list); the histogram has at most one row per listed type and age
+    in years, so it is broadcast.
     """
     per_age = cases.groupBy("codetype", "indexage").agg(F.count(F.lit(1)).alias("n"))
     running = Window.partitionBy("codetype").orderBy("indexage")
@@ -209,7 +211,7 @@ def sampled_index_ages(patients: DataFrame, cases: DataFrame, seed: int) -> Data
         F.sum("n").over(running).alias("hi"),
         F.sum("n").over(Window.partitionBy("codetype")).alias("total"),
     )
-    types = [r["codetype"] for r in bounded_rows(cases.select("codetype").distinct())]
+    types = list(condition_types)
     case_rows = cases.join(patients.select("patid", "yob"), "patid", "inner").select(
         "patid", "yob", F.lit("cases").alias("cohort"), "codetype", F.col("indexage").alias("iage"), "indexdate"
     )
@@ -217,7 +219,7 @@ def sampled_index_ages(patients: DataFrame, cases: DataFrame, seed: int) -> Data
         return case_rows
     grid = patients.select("patid", "yob", F.explode(F.array(*[F.lit(t) for t in types])).alias("codetype"))
     others = grid.join(cases.select("patid", "codetype"), ["patid", "codetype"], "left_anti")
-    hist_b = bounded_broadcast(hist)
+    hist_b = F.broadcast(hist)
     draw = F.pmod(draw_key(seed, F.col("codetype"), "patid"), F.col("total"))
     drawn = (
         others.join(hist_b, "codetype", "inner")
@@ -241,16 +243,19 @@ def filter_index_ages(index_ages: DataFrame, cohort_pattern: str, codetype_patte
     return index_ages.where(F.col("cohort").like(cohort_pattern) & F.col("codetype").like(codetype_pattern))
 
 
-def _studies(cases: DataFrame) -> list[str]:
-    return sorted(r["codetype"] for r in bounded_rows(cases.select("codetype").distinct()))
-
-
-def mean_index_ages(patients: DataFrame, cases: DataFrame, case_label: str = "case", control_label: str = "cont") -> DataFrame:
-    """Per study: cases at their own index age, non-cases of every study at the study's mean case age.
+def mean_index_ages(
+    patients: DataFrame,
+    cases: DataFrame,
+    condition_types: Sequence[str],
+    case_label: str = "case",
+    control_label: str = "cont",
+) -> DataFrame:
+    """Per study (condition type with cases): cases at their own index age, non-cases at the study's mean.
 
-    Patients who are cases of another study only are absent from a study.
+    Non-cases are patients who are no case of any type; patients who are cases
+    of another study only are absent from a study.
     """
-    studies = _studies(cases)
+    studies = list(condition_types)
     case_rows = cases.select(
         "patid",
         F.col("codetype").alias("cohort"),
@@ -259,7 +264,8 @@ def mean_index_ages(patients: DataFrame, cases: DataFrame, case_label: str = "ca
     )
     if not studies:
         return case_rows
-    means = bounded_broadcast(
+    # One row per condition type with cases: at most len(condition_types) rows.
+    means = F.broadcast(
         cases.groupBy(F.col("codetype").alias("cohort")).agg(F.avg(F.col("indexage").cast("double")).alias("indexage"))
     )
     controls = (
@@ -273,7 +279,12 @@ def mean_index_ages(patients: DataFrame, cases: DataFrame, case_label: str = "ca
 
 
 def study_cohorts(
-    patients: DataFrame, cases: DataFrame, seed: int, donor_study: str = "asthma", donors: int = 50
+    patients: DataFrame,
+    cases: DataFrame,
+    condition_types: Sequence[str],
+    seed: int,
+    donor_study: str = "asthma",
+    donors: int = 50,
 ) -> DataFrame:
     """Label each patient per study ``cases``, ``conts`` or ``drop``.
 
@@ -282,7 +293,7 @@ def study_cohorts(
     once from the cases of ``donor_study`` alone serve as controls in every
     other study. The donor draw is a global top-``donors`` by draw key.
     """
-    studies = _studies(cases)
+    studies = list(condition_types)
     types = cases.groupBy("patid").agg(F.collect_set("codetype").alias("types"))
     only_donor = types.where((F.size("types") == 1) & F.array_contains("types", donor_study))
     chosen = (
@@ -293,7 +304,10 @@ def study_cohorts(
     )
     if not studies:
         return patients.select("patid", F.lit(None).cast("string").alias("study"), F.lit(None).cast("string").alias("cohort")).where(F.lit(False))
+    # Studies with at least one case: a subset of the listed condition types.
+    with_cases = F.broadcast(cases.select(F.col("codetype").alias("study")).distinct())
     grid = patients.select("patid", F.explode(F.array(*[F.lit(s) for s in studies])).alias("study"))
+    grid = grid.join(with_cases, "study", "left_semi")
     labelled = grid.join(types, "patid", "left").join(chosen, "patid", "left")
     is_case = F.coalesce(F.array_contains("types", F.col("study")), F.lit(False))
     label = (

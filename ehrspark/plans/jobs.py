@@ -26,7 +26,7 @@ from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import quality as quality_ops
 from ehrspark.operators import sampling as sampling_ops
 from ehrspark.operators import summaries as summary_ops
-from ehrspark.operators.dimensions import bounded_broadcast
+from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows
 from ehrspark.sources import ingest
 from ehrspark.sources.export import export_delimited as export_delimited_file
 from ehrspark.sources.export import read_delimited
@@ -425,11 +425,17 @@ def _cases(ex: Extract) -> DataFrame:
     return index_ops.case_index(ex.patients, ex.observations, code_ops.cohort_codes(ex.code_list))
 
 
+def _condition_types(ex: Extract) -> list[str]:
+    """Condition types of the cohort code list, in order; a small checked dimension."""
+    rows = bounded_rows(code_ops.cohort_codes(ex.code_list).select("codetype").distinct())
+    return sorted(r["codetype"] for r in rows if r["codetype"] is not None)
+
+
 def sampled_index_ages(spark: SparkSession, data_dir: str, seed: int = SEED, store: TableStore | None = None) -> DataFrame:
     """Cases with their own index age, everyone else with an age drawn from the cases'; stored."""
     ex = Extract(spark, data_dir)
     st = _store(spark, store, "casecontrol")
-    st.write(sampling_ops.sampled_index_ages(ex.patients, _cases(ex), seed), "index_ages")
+    st.write(sampling_ops.sampled_index_ages(ex.patients, _cases(ex), _condition_types(ex), seed), "index_ages")
     return st.read("index_ages")
 
 
@@ -438,20 +444,20 @@ def filter_index_ages(
 ) -> DataFrame:
     """Pseudo-index rows matching a cohort and a code-type LIKE pattern."""
     ex = Extract(spark, data_dir)
-    ages = sampling_ops.sampled_index_ages(ex.patients, _cases(ex), seed)
+    ages = sampling_ops.sampled_index_ages(ex.patients, _cases(ex), _condition_types(ex), seed)
     return sampling_ops.filter_index_ages(ages, cohort, codetype)
 
 
 def mean_index_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, cases at their own index age and controls at the study's mean case age."""
     ex = Extract(spark, data_dir)
-    return sampling_ops.mean_index_ages(ex.patients, _cases(ex))
+    return sampling_ops.mean_index_ages(ex.patients, _cases(ex), _condition_types(ex))
 
 
 def study_cohorts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Case, control or dropped per patient and study, with donor cases returned as controls."""
     ex = Extract(spark, data_dir)
-    return sampling_ops.study_cohorts(ex.patients, _cases(ex), seed, DONOR_STUDY, DONORS)
+    return sampling_ops.study_cohorts(ex.patients, _cases(ex), _condition_types(ex), seed, DONOR_STUDY, DONORS)
 
 
 def study_cohort_sizes(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -490,7 +496,7 @@ CONTRAST_STUDY = "mouth_ulcer"
 
 
 def _members(ex: Extract) -> DataFrame:
-    return enrich_ops.members_from_mean_ages(sampling_ops.mean_index_ages(ex.patients, _cases(ex)), ex.patients)
+    return enrich_ops.members_from_mean_ages(sampling_ops.mean_index_ages(ex.patients, _cases(ex), _condition_types(ex)), ex.patients)
 
 
 def _code_annotation(ex: Extract) -> DataFrame:
@@ -552,8 +558,8 @@ def enrichment_sampled_ages(spark: SparkSession, data_dir: str, seed: int = SEED
     ex = Extract(spark, data_dir)
     cases = _cases(ex)
     members = enrich_ops.members_from_sampled_ages(
-        sampling_ops.study_cohorts(ex.patients, cases, seed, DONOR_STUDY, DONORS),
-        sampling_ops.sampled_index_ages(ex.patients, cases, seed),
+        sampling_ops.study_cohorts(ex.patients, cases, _condition_types(ex), seed, DONOR_STUDY, DONORS),
+        sampling_ops.sampled_index_ages(ex.patients, cases, _condition_types(ex), seed),
     )
     return enrich_ops.enrichment_report(
         members, ex.observations, code_ops.symptom_codes(ex.code_list), _code_annotation(ex), distinct_patients=True
@@ -591,7 +597,7 @@ def export_delimited(spark: SparkSession, data_dir: str, store: TableStore | Non
     enriched = enrich_ops.significant(tests).select("study", "medcodeid", *enrich_ops.RESULT_COLUMNS)
     st.write(enriched, "enriched_codes")
     csv_path = export_delimited_file(st.read("enriched_codes"), st.export_path("enriched_codes"), ",", single_file=True)
-    cohorts = sampling_ops.study_cohorts(ex.patients, _cases(ex), seed, DONOR_STUDY, DONORS)
+    cohorts = sampling_ops.study_cohorts(ex.patients, _cases(ex), _condition_types(ex), seed, DONOR_STUDY, DONORS)
     st.write(cohorts.where(F.col("cohort") != "drop"), "study_patients")
     tsv_path = st.export_path("study_patients")
     st.read("study_patients").write.mode("errorifexists").partitionBy("study").option("sep", "\t").option(

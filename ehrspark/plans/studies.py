@@ -121,9 +121,10 @@ def case_control_study(
     cases = steps.write(
         "case_index", index_ops.case_index(ex.patients, ex.observations, code_ops.cohort_codes(ex.code_list))
     )
-    ages = steps.write("index_ages", sampling_ops.sampled_index_ages(ex.patients, cases, seed))
+    types = jobs._condition_types(ex)
+    ages = steps.write("index_ages", sampling_ops.sampled_index_ages(ex.patients, cases, types, seed))
     cohorts = steps.write(
-        "study_cohorts", sampling_ops.study_cohorts(ex.patients, cases, seed, jobs.DONOR_STUDY, jobs.DONORS)
+        "study_cohorts", sampling_ops.study_cohorts(ex.patients, cases, types, seed, jobs.DONOR_STUDY, jobs.DONORS)
     )
     members = enrich_ops.members_from_sampled_ages(cohorts, ages)
     enriched = steps.write(

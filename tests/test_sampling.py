@@ -134,7 +134,7 @@ def test_sampled_ages_follow_case_ages(spark):
 
     ex = Extract(spark, data_dir("sf0.1"))
     cases = jobs._cases(ex).cache()
-    ages = sampling.sampled_index_ages(ex.patients, cases, seed=1)
+    ages = sampling.sampled_index_ages(ex.patients, cases, jobs._condition_types(ex), seed=1)
     for codetype in [r["codetype"] for r in cases.select("codetype").distinct().collect()]:
         case_freq = Counter(r["indexage"] for r in cases.where(F.col("codetype") == codetype).collect())
         drawn = Counter(
