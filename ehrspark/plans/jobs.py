@@ -606,3 +606,9 @@ def export_delimited(spark: SparkSession, data_dir: str, store: TableStore | Non
     csv_rows = read_delimited(spark, csv_path, ",").select(F.lit("enriched_codes").alias("export"), F.lit(None).cast("string").alias("study"))
     tsv_rows = read_delimited(spark, tsv_path, "\t").select(F.lit("study_patients").alias("export"), "study")
     return csv_rows.unionByName(tsv_rows).groupBy("export", "study").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def cleaned_consultations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consultation table without consultations dated in a year before the patient's birth."""
+    ex = Extract(spark, data_dir)
+    return quality_ops.cleaned_consultations(quality_ops.flag_prebirth_consultations(ex.consultations, ex.patients))
