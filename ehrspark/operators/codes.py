@@ -82,25 +82,28 @@ def measurement_codes(code_list: DataFrame, list_name: str = "measurement") -> D
 
 
 def exposure_products(code_list: DataFrame, list_name: str = "exposure") -> DataFrame:
-    """Distinct ``(prodcodeid, substance)`` of the exposure list."""
+    """Distinct ``(prodcodeid, substance)`` of the exposure list; rows without a substance tag nothing."""
     return (
         list_rows(code_list, list_name)
         .select(code_as_id("code").alias("prodcodeid"), F.col("category").alias("substance"))
-        .where(F.col("prodcodeid").isNotNull())
+        .where(F.col("prodcodeid").isNotNull() & F.col("substance").isNotNull())
         .distinct()
     )
 
 
 def exposure_drugs(code_list: DataFrame, list_name: str = "exposure") -> DataFrame:
-    """Distinct study drugs ``(class, substance, idate)``; idate is the introduction date."""
+    """Study drugs ``(class, substance, idate)``, one per substance; idate is the introduction date.
+
+    A row without a substance names no drug. When a substance's rows disagree
+    because some lack the class or date, the known class and the earliest
+    known date are used, so each substance is one drug.
+    """
     return (
         list_rows(code_list, list_name)
-        .select(
-            F.col("subcategory").alias("class"),
-            F.col("category").alias("substance"),
-            parse_date("ref_date").alias("idate"),
-        )
-        .distinct()
+        .where(F.col("category").isNotNull())
+        .groupBy(F.col("category").alias("substance"))
+        .agg(F.min("subcategory").alias("class"), F.min(parse_date("ref_date")).alias("idate"))
+        .select("class", "substance", "idate")
     )
 
 
