@@ -109,17 +109,27 @@ def day_periods(days: DataFrame, max_gap_months: int = MAX_GAP_MONTHS) -> DataFr
     )
 
 
-def drug_eras(periods: DataFrame, dosage_lookup: DataFrame, product_dictionary: DataFrame, dose_unit: str = "MG") -> DataFrame:
+def drug_eras(
+    periods: DataFrame,
+    dosage_lookup: DataFrame,
+    product_dictionary: DataFrame,
+    dose_unit: str = "MG",
+    group_by_ids: bool = False,
+) -> DataFrame:
     """Collapse issue periods into eras with first and last issue, ATC code, moiety and daily dose.
 
     Issues without a dosage or product row are dropped. Eras group by ATC code,
     moiety, product term, dosage text, dose, unit and period number, NULLs
-    grouping together. An era ends on its last issue; ``daily_dose`` is kept
+    grouping together, so look-alike products with equal period numbers merge;
+    ``group_by_ids`` adds the product and dosage ids to the grouping. An era ends on its last issue; ``daily_dose`` is kept
     only when the unit is exactly ``dose_unit``.
     """
     doses = bounded_broadcast(dosage_lookup.select("dosageid", "dosage_text", "daily_dose", "dose_unit"))
     products = bounded_broadcast(product_dictionary.select("prodcodeid", "atc", "moiety", "termfromemis"))
     keys = ["patid", "atc", "moiety", "termfromemis", "dosage_text", "daily_dose", "dose_unit", "period_group"]
+    if group_by_ids:
+        # Periods are numbered per product and dosage, so grouping by the ids keeps look-alikes apart.
+        keys = ["patid", "prodcodeid", "dosageid", *keys[1:]]
     return (
         periods.select("patid", "prodcodeid", "dosageid", "issuedate", "period_group")
         .join(doses, "dosageid", "inner")

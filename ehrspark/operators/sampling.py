@@ -114,12 +114,16 @@ def _draw(pool: DataFrame, groups: Sequence[str], quotas: DataFrame, seed: int,
     return take_smallest(keyed, groups, quotas).drop("key")
 
 
-def _empty_strata_quota(plan: DataFrame, groups: Sequence[str], per_case: int) -> DataFrame:
-    return (
-        plan.where(F.col("pool") == 0)
-        .groupBy(*groups)
-        .agg((F.count(F.lit(1)) * F.lit(per_case)).alias("quota"))
-    )
+def _empty_strata_quota(plan: DataFrame, groups: Sequence[str], per_case: int, fallback_quota: str = "strata") -> DataFrame:
+    """Quota for strata with an empty pool, grouped by ``groups``.
+
+    ``strata`` (the study default) allows ``per_case`` controls per empty
+    stratum; ``cases`` allows ``per_case`` per case of those strata.
+    """
+    if fallback_quota not in ("strata", "cases"):
+        raise ValueError(f"unknown fallback quota {fallback_quota!r}")
+    unit = F.lit(1) if fallback_quota == "strata" else F.col("cases")
+    return plan.where(F.col("pool") == 0).groupBy(*groups).agg((F.sum(unit) * F.lit(per_case)).alias("quota"))
 
 
 def _stack(cases: DataFrame, drawn: list[DataFrame]) -> DataFrame:
@@ -131,14 +135,19 @@ def _stack(cases: DataFrame, drawn: list[DataFrame]) -> DataFrame:
 
 
 def matched_controls(
-    cases: DataFrame, candidates: DataFrame, seed: int, per_case: int = CONTROLS_PER_CASE
+    cases: DataFrame,
+    candidates: DataFrame,
+    seed: int,
+    per_case: int = CONTROLS_PER_CASE,
+    fallback_quota: str = "strata",
 ) -> DataFrame:
     """Frequency-match ``per_case`` controls per case without replacement.
 
     Pass 1 draws ``min(per_case x cases, pool)`` per (region, yob, gender).
     Pass 2 serves strata with an empty pool, grouped by (yob, gender), with
     ``per_case x`` the number of such strata, from candidates of any region not
-    drawn in pass 1. Returns cases (``case``) and controls (``control``).
+    drawn in pass 1 (``fallback_quota="cases"`` counts their cases instead).
+    Returns cases (``case``) and controls (``control``).
     """
     stratum = list(STRATUM)
     plan = matching_plan(cases, candidates, stratum)
@@ -147,7 +156,7 @@ def matched_controls(
     )
     rest = candidates.join(pass1.select("patid"), "patid", "left_anti")
     fallback = ["yob", "gender"]
-    pass2 = _draw(rest, fallback, _empty_strata_quota(plan, fallback, per_case), seed, "match:2")
+    pass2 = _draw(rest, fallback, _empty_strata_quota(plan, fallback, per_case, fallback_quota), seed, "match:2")
     return _stack(cases, [pass1, pass2])
 
 

@@ -9,6 +9,7 @@ so every table ends exactly as one uninterrupted load leaves it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,3 +162,84 @@ def merge_staff_files(spark: SparkSession, folder: str, store: TableStore, table
         cols = store.read(table).columns
         rows = rows.unionByName(store.read(table).limit(0), allowMissingColumns=True).select(*cols)
     return merge_distinct(store, table, rows)
+
+
+# Episode date columns of linked hospital files, parsed by the extract date rule when present.
+HOSPITAL_DATE_COLUMNS = (
+    "admidate", "discharged", "epistart", "epiend", "acpstar", "acpend", "ccstartdate", "ccdisrdydate", "elecdate", "evdate",
+)
+_NUMERIC_PREFIX = re.compile(r"^[0-9]+[_-]*")
+_NOT_NAME = re.compile(r"[^a-z0-9_]+")
+
+
+def table_name_for(file_name: str, suffix: str | None = None) -> str:
+    """Table name for a delivered file: no folder, extension or numeric prefix, less a study suffix, lower case."""
+    stem = file_name.rsplit("/", 1)[-1].rsplit(".", 1)[0]
+    stem = _NUMERIC_PREFIX.sub("", stem)
+    if suffix and stem.endswith(suffix):
+        stem = stem[: -len(suffix)]
+    name = _NOT_NAME.sub("_", stem.lower()).strip("_")
+    return name if name and not name[0].isdigit() else f"t_{name}"
+
+
+def read_delimited_file(spark: SparkSession, path: str, sep: str = "\t", encoding: str = "UTF-8") -> DataFrame:
+    """One delimited file (or folder of part files) as text columns with lower-case names."""
+    df = (
+        spark.read.option("sep", sep)
+        .option("header", True)
+        .option("inferSchema", False)
+        .option("nullValue", "NA")
+        .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return ingest.lowercase_columns(df)
+
+
+def ingest_delimited_file(
+    spark: SparkSession,
+    path: str,
+    store: TableStore,
+    columns: list[str] | None = None,
+    table: str | None = None,
+    sep: str = "\t",
+    encoding: str = "UTF-8",
+    overwrite: bool = False,
+    append: bool = False,
+) -> WriteResult:
+    """Store one delimited file as text, optionally a column subset, named after the file by default."""
+    df = read_delimited_file(spark, path, sep, encoding)
+    if columns:
+        ingest.require_columns(df, columns, path)
+        df = df.select(*[c.lower() for c in columns])
+    return store.write(df, table or table_name_for(path), overwrite=overwrite, append=append)
+
+
+def ingest_linked_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    store: TableStore,
+    patients: DataFrame,
+    suffix: str | None = None,
+    sep: str = "\t",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Store each linked file of ``folder`` matching ``pattern`` as its own table, study patients only.
+
+    Tables are named after their files (less ``suffix``); known episode date
+    columns are parsed and every other column stays text. Returns
+    ``(table_name, row_count)``.
+    """
+    from ehrspark.functions.dates import parse_date
+    from ehrspark.sources.files import input_files
+
+    ids = patients.select(F.col("patid").cast("string").alias("patid")).distinct()
+    results: list[WriteResult] = []
+    for path in existing_paths(spark, named_paths(folder, pattern)):
+        for file in sorted({f.rsplit("/", 1)[0] if "/part-" in f else f for f in input_files(spark, path)}):
+            df = read_delimited_file(spark, file, sep).join(ids, "patid", "left_semi")
+            df = df.select(*[parse_date(c).alias(c) if c in HOSPITAL_DATE_COLUMNS else F.col(c) for c in df.columns])
+            results.append(store.write(df, table_name_for(file, suffix), overwrite=overwrite))
+    return report(spark, results)

@@ -215,3 +215,31 @@ def test_outcome_prefix_join_agrees_with_like(spark):
     patterns = spark.createDataFrame([("I21%",), ("I210%",), ("I50%",), ("I5_%",), ("J4%5",)], "baitcode string")
     got = sorted((r["epikey"], r["baitcode"]) for r in outcomes.outcome_events(hosp, patterns).collect())
     assert got == sorted([(1, "I210%"), (1, "I21%"), (2, "I50%"), (2, "I5_%"), (3, "J4%5")])
+
+
+def test_g_test_complement_table(spark):
+    counts = spark.createDataFrame([("s", 1, 30, 50)], "study string, medcodeid long, cases long, conts long")
+    totals = spark.createDataFrame([("s", 100, 500)], "study string, cases_total long, conts_total long")
+    row = enrichment.g_test(counts, totals, table="complement").first()
+    # Textbook 2x2 table [[30, 70], [50, 450]].
+    a, b, c, d = 30.0, 70.0, 50.0, 450.0
+    n = a + b + c + d
+    cells = [(a, (a + b) * (a + c) / n), (b, (a + b) * (b + d) / n), (c, (c + d) * (a + c) / n), (d, (c + d) * (b + d) / n)]
+    assert row["gstat"] == pytest.approx(2 * sum(o * math.log(o / e) for o, e in cells))
+    with pytest.raises(ValueError):
+        enrichment.g_test(counts, totals, table="other")
+
+
+def test_drug_eras_grouped_by_ids_keep_look_alikes_apart(spark):
+    schema = "patid long, prodcodeid long, issuedate date, dosageid string, quantity double, quantunitid int, duration int, substance string"
+    # Two products with the same moiety, term and dosage text, issued far apart.
+    rows = [(1, 10, D(2020, 1, 1), "a", 1.0, 1, 28, "x"), (1, 11, D(2021, 6, 1), "b", 1.0, 1, 28, "x")]
+    doses = spark.createDataFrame(
+        [("a", "t", 5.0, "MG"), ("b", "t", 5.0, "MG")], "dosageid string, dosage_text string, daily_dose double, dose_unit string"
+    )
+    products = spark.createDataFrame(
+        [(10, "A1", "M", "T"), (11, "A1", "M", "T")], "prodcodeid long, atc string, moiety string, termfromemis string"
+    )
+    periods = exposure.issue_periods(spark.createDataFrame(rows, schema))
+    assert exposure.drug_eras(periods, doses, products).count() == 1
+    assert exposure.drug_eras(periods, doses, products, group_by_ids=True).count() == 2

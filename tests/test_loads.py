@@ -119,3 +119,32 @@ def test_export_round_trip(spark, scratch):
     path = export_delimited(df, str(scratch / "export-csv"), ",", single_file=True)
     back = read_delimited(spark, path, ",")
     assert sorted((r["id"], r["term"], r["p"]) for r in back.collect()) == [("1", "a,b", "0.5"), ("2", "µ – é", None)]
+
+
+def test_table_names_from_files():
+    from ehrspark.sources.loads import table_name_for
+
+    assert table_name_for("/x/123_Patient_Extract.txt") == "patient_extract"
+    assert table_name_for("hes_diagnosis_epi_21_000123.txt", "_21_000123") == "hes_diagnosis_epi"
+    assert table_name_for("/x/part-0001.csv") == "part_0001"
+
+
+def test_linked_files_keep_study_patients_and_parse_dates(spark, scratch):
+    from ehrspark.sources.loads import ingest_delimited_file, ingest_linked_files
+
+    folder = scratch / "linked"
+    folder.mkdir()
+    # Made-up linked rows: patient 2 is not a study patient.
+    (folder / "hes_episodes_21_001.txt").write_text("patid\tepikey\tepistart\n1\t10\t05/03/2019\n2\t11\t06/03/2019\n")
+    (folder / "hes_diagnosis_epi_21_001.txt").write_text("PATID\tICD\tEPISTART\n1\tI21.0\t2019-03-05\n")
+    # Made-up dictionary text in Latin-1.
+    (folder / "lookup.csv").write_bytes("code\tterm\n1\tcaf\xe9\n".encode("latin-1"))
+    patients = spark.createDataFrame([(1,)], "patid long")
+    st = TableStore.fresh(spark, "linked")
+    counts = {r["table_name"]: r["row_count"] for r in ingest_linked_files(spark, str(folder), "hes_*", st, patients, "_21_001").collect()}
+    assert counts == {"hes_episodes": 1, "hes_diagnosis_epi": 1}
+    row = st.read("hes_episodes").first()
+    assert row["epistart"] == dt.date(2019, 3, 5) and row["epikey"] == "10"
+    assert st.read("hes_diagnosis_epi").first()["epistart"] is None
+    ingest_delimited_file(spark, str(folder / "lookup.csv"), st, encoding="ISO-8859-1")
+    assert st.read("lookup").first()["term"] == "café"

@@ -169,3 +169,10 @@ def test_study_cohorts_donors(spark):
             assert r["cohort"] == "conts"
     again = {(r["patid"], r["study"], r["cohort"]) for r in jobs.study_cohorts(spark, folder, seed=4).collect()}
     assert again == set((r["patid"], r["study"], r["cohort"]) for r in rows)
+
+
+def test_fallback_quota_by_cases(spark, match_inputs):
+    cases, candidates = match_inputs
+    by_strata = sampling.matched_controls(cases, candidates, seed=3).where("cohort = 'control'").count()
+    by_cases = sampling.matched_controls(cases, candidates, seed=3, fallback_quota="cases").where("cohort = 'control'").count()
+    assert by_cases >= by_strata
