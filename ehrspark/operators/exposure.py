@@ -209,18 +209,18 @@ def _median_day(date: Column) -> Column:
 
 
 def exposure_summary(exposures: DataFrame) -> DataFrame:
-    """Per substance: issue rows, distinct patients and the median first-exposure date."""
-    per_substance = exposures.groupBy("substance").agg(
-        F.count(F.lit(1)).alias("issues"), F.count_distinct("patid").alias("patients")
+    """Per substance: issue rows, distinct patients and the median first-exposure date.
+
+    One pass: issues are reduced to one row per substance and patient (row
+    count and first dated issue), then summed, counted and the median taken
+    per substance.
+    """
+    per_patient = exposures.groupBy("substance", "patid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("issuedate").alias("first")
     )
-    firsts = (
-        exposures.where(F.col("issuedate").isNotNull())
-        .groupBy("substance", "patid")
-        .agg(F.min("issuedate").alias("first"))
-        .groupBy("substance")
-        .agg(_median_day(F.col("first")).alias("median_first"))
+    return per_patient.groupBy("substance").agg(
+        F.sum("n").alias("issues"), F.count(F.lit(1)).alias("patients"), _median_day(F.col("first")).alias("median_first")
     )
-    return per_substance.join(firsts, "substance", "left").select("substance", "issues", "patients", "median_first")
 
 
 def approx_exposure_summary(exposures: DataFrame, relative_sd: float = 0.01, accuracy: int = 10_000) -> DataFrame:

@@ -26,7 +26,7 @@ from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import quality as quality_ops
 from ehrspark.operators import sampling as sampling_ops
 from ehrspark.operators import summaries as summary_ops
-from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows
+from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows, checkpointed
 from ehrspark.sources import ingest
 from ehrspark.sources.export import export_delimited as export_delimited_file
 from ehrspark.sources.export import read_delimited
@@ -221,10 +221,13 @@ def _baseline(ex: Extract, condition: str = DIAGNOSIS) -> DataFrame:
 def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients both diagnosed and exposed, and exposed patients with no base date."""
     ex = Extract(spark, data_dir)
-    diag = index_ops.diagnosis_index(
-        ex.patients, ex.observations, code_ops.diagnosis_codes(ex.code_list, DIAGNOSIS), STUDY_START, STUDY_END
+    diag = checkpointed(
+        index_ops.diagnosis_index(
+            ex.patients, ex.observations, code_ops.diagnosis_codes(ex.code_list, DIAGNOSIS), STUDY_START, STUDY_END
+        )
     )
-    return quality_ops.cohort_overlap(diag, index_ops.baseline_dates(diag), _exposures(ex))
+    exposed = checkpointed(_exposures(ex).select("patid").distinct())
+    return quality_ops.cohort_overlap(diag, index_ops.baseline_dates(diag), exposed)
 
 
 # --- outcomes and linkage ----------------------------------------------------------------
@@ -422,7 +425,8 @@ def matched_controls_capped(
 
 
 def _cases(ex: Extract) -> DataFrame:
-    return index_ops.case_index(ex.patients, ex.observations, code_ops.cohort_codes(ex.code_list))
+    """The case index, materialised once: later steps use it several times, and it is one row per case."""
+    return checkpointed(index_ops.case_index(ex.patients, ex.observations, code_ops.cohort_codes(ex.code_list)))
 
 
 def _condition_types(ex: Extract) -> list[str]:
