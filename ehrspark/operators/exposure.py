@@ -58,32 +58,31 @@ def issue_periods(exposures: DataFrame, max_gap_months: int = MAX_GAP_MONTHS) ->
 
     ``monthdiff`` counts calendar-month boundaries from the previous issue (0 for
     the first); ``period_group`` counts the breaks on or before the issue's day,
-    so same-day issues share a period and periods count from 0.
+    so same-day issues share a period and periods count from 0. A NULL dosage
+    is a group of its own.
 
-    Dated issues are first reduced to one row per group and day with its issue
-    count; the ordered window runs over those rows only, and each issue then
-    takes its day's position plus its place among that day's issues.
+    All three come from one ordered window per group, so the issues are
+    shuffled once. A group holds one patient's issues of one product and
+    dosage, bounded by the calendar days of the record.
     """
-    group = [F.col(c) for c in PERIOD_GROUP]
-    issues = exposures.where(F.col("issuedate").isNotNull()).select(*PERIOD_GROUP, "issuedate")
-    days = day_periods(issues.groupBy(*PERIOD_GROUP, "issuedate").agg(F.count(F.lit(1)).alias("n")), max_gap_months)
-    within_day = Window.partitionBy(*group, F.col("issuedate")).orderBy(F.lit(1))
-    place = F.row_number().over(within_day)
-    # A NULL dosage is a group of its own, so the day rows are matched null-safely.
-    d = days.select(*[F.col(c).alias(f"d_{c}") for c in days.columns])
-    same_day = [issues[c].eqNullSafe(d[f"d_{c}"]) for c in (*PERIOD_GROUP, "issuedate")]
-    return (
-        issues.join(d, same_day, "inner")
-        .select(*PERIOD_GROUP, "issuedate", *[F.col(f"d_{c}").alias(c) for c in ("before", "prev_day", "day_monthdiff", "period_group")])
-        .withColumn("place", place)
-        .select(
-            *PERIOD_GROUP,
-            "issuedate",
-            (F.col("before") + F.col("place")).cast("int").alias("rn"),
-            F.when(F.col("place") == 1, F.col("prev_day")).otherwise(F.col("issuedate")).alias("previssue"),
-            F.when(F.col("place") == 1, F.col("day_monthdiff")).otherwise(F.lit(0)).cast("int").alias("monthdiff"),
-            "period_group",
-        )
+    ordered = Window.partitionBy(*PERIOD_GROUP).orderBy("issuedate")
+    through_day = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rn = F.row_number().over(ordered)
+    previssue = F.lag("issuedate").over(ordered)
+    numbered = (
+        exposures.where(F.col("issuedate").isNotNull())
+        .select(*PERIOD_GROUP, "issuedate")
+        .withColumns({"rn": rn, "previssue": previssue})
+        .withColumn("monthdiff", F.when(F.col("rn") == 1, F.lit(0)).otherwise(month_diff("issuedate", "previssue")))
+    )
+    breaks = F.sum(F.when(F.col("monthdiff") > F.lit(max_gap_months), 1).otherwise(0)).over(through_day)
+    return numbered.select(
+        *PERIOD_GROUP,
+        "issuedate",
+        F.col("rn").cast("int").alias("rn"),
+        "previssue",
+        F.col("monthdiff").cast("int").alias("monthdiff"),
+        breaks.cast("bigint").alias("period_group"),
     )
 
 
@@ -147,55 +146,53 @@ def drug_eras(
     )
 
 
-def _drug_grid(patients: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Each patient once per study drug; the study drugs become literal values of the plan."""
-    rows = bounded_rows(drugs.select("class", "substance", "idate"))
-    entries = [
-        F.struct(F.lit(r["class"]).alias("class"), F.lit(r["substance"]).alias("substance"), F.lit(r["idate"]).cast("date").alias("idate"))
-        for r in rows
-    ]
-    if not entries:
-        return patients.select("patid").withColumns(
-            {"class": F.lit(None).cast("string"), "substance": F.lit(None).cast("string"), "idate": F.lit(None).cast("date")}
-        ).where(F.lit(False))
-    return patients.select("patid", F.explode(F.array(*entries)).alias("d")).select(
-        "patid", "d.class", "d.substance", "d.idate"
-    )
-
-
 def exposure_cohorts(patients: DataFrame, exposures: DataFrame, drugs: DataFrame, control: str = "Control") -> DataFrame:
     """Every patient for every study drug, labelled with the drug when exposed or ``Control``.
 
-    ``drugs`` has ``(class, substance, idate)``. Exposed rows take the first
-    dated issue of the substance and the patient's first dated issue of any
-    substance of the class. Control rows take the drug's introduction date and
-    the class's earliest introduction date, even when the patient took another
-    drug of the class.
+    ``drugs`` has ``(class, substance, idate)``, one row per substance. Exposed
+    rows take the first dated issue of the substance and the patient's first
+    dated issue of any substance of the class. Control rows take the drug's
+    introduction date and the class's earliest introduction date, even when
+    the patient took another drug of the class.
+
+    The study drugs become literal values of the plan: first issue dates are
+    pivoted into one column per drug with a partial aggregate keyed by
+    patient, and each patient row is exploded into one row per drug, so
+    there is no cross join and one shuffle per side.
     """
-    drug_keys = bounded_broadcast(drugs.select("class", "substance").distinct())
-    first_sub = (
+    rows = bounded_rows(drugs.select("class", "substance", "idate"))
+    if not rows:
+        empty = "patid bigint, class string, substance string, cohort string, substanceexposuredate date, classexposuredate date"
+        return patients.sparkSession.createDataFrame([], empty)
+    firsts = (
         exposures.where(F.col("issuedate").isNotNull())
-        .groupBy("patid", "substance")
-        .agg(F.min("issuedate").alias("first_sub"))
-    )
-    first_class = (
-        first_sub.join(drug_keys, "substance", "inner").groupBy("patid", "class").agg(F.min("first_sub").alias("first_class"))
+        .groupBy("patid")
+        .agg(*[F.min(F.when(F.col("substance") == F.lit(r["substance"]), F.col("issuedate"))).alias(f"_s{i}") for i, r in enumerate(rows)])
     )
-    class_intro = drugs.groupBy("class").agg(F.min("idate").alias("class_idate"))
-    exposed = F.col("first_sub").isNotNull()
-    return (
-        _drug_grid(patients, drugs)
-        .join(bounded_broadcast(class_intro), "class", "left")
-        .join(first_sub, ["patid", "substance"], "left")
-        .join(first_class, ["patid", "class"], "left")
-        .select(
-            "patid",
-            "class",
-            "substance",
-            F.when(exposed, F.col("substance")).otherwise(F.lit(control)).alias("cohort"),
-            F.when(exposed, F.col("first_sub")).otherwise(F.col("idate")).alias("substanceexposuredate"),
-            F.when(exposed, F.col("first_class")).otherwise(F.col("class_idate")).alias("classexposuredate"),
+    class_intro: dict[str | None, object] = {}
+    for r in rows:
+        if r["idate"] is not None:
+            current = class_intro.get(r["class"])
+            class_intro[r["class"]] = r["idate"] if current is None else min(current, r["idate"])
+    entries = []
+    for i, r in enumerate(rows):
+        members = [f"_s{j}" for j, other in enumerate(rows) if other["class"] == r["class"] and r["class"] is not None]
+        first_class = F.least(*[F.col(c) for c in members]) if len(members) > 1 else F.col(members[0] if members else f"_s{i}")
+        exposed = F.col(f"_s{i}").isNotNull()
+        entries.append(
+            F.struct(
+                F.lit(r["class"]).cast("string").alias("class"),
+                F.lit(r["substance"]).alias("substance"),
+                F.when(exposed, F.lit(r["substance"])).otherwise(F.lit(control)).alias("cohort"),
+                F.when(exposed, F.col(f"_s{i}")).otherwise(F.lit(r["idate"]).cast("date")).alias("substanceexposuredate"),
+                F.when(exposed, first_class).otherwise(F.lit(class_intro.get(r["class"])).cast("date")).alias("classexposuredate"),
+            )
         )
+    return (
+        patients.select("patid")
+        .join(firsts, "patid", "left")
+        .select("patid", F.explode(F.array(*entries)).alias("d"))
+        .select("patid", "d.class", "d.substance", "d.cohort", "d.substanceexposuredate", "d.classexposuredate")
     )
 
 
