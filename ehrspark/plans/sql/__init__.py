@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` states a job's result in plain SQL over the raw extract
 tables (registered as views under their table names). The statements use
-DuckDB's dialect and are read with ``reference_sql``.
+DuckDB's dialect and are read with ``job_sql``.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """Text of ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of all jobs with a reference statement."""
+    """Names of all jobs with an SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
