@@ -1,9 +1,10 @@
 """Drug exposure: tagged issues, first exposures, issue periods, drug eras and exposure cohorts.
 
 Issue-level work is reduced before it is shuffled: first exposures are partial
-minima per patient and substance, and issue periods are computed on one row per
-group and issue day - a set bounded by the calendar, however many issues a
-patient's product has - before being joined back to the issues.
+minima per patient and substance, exposure cohorts pivot those minima per
+patient, and issue periods use one ordered window per patient, product and
+dosage. The streaming eras keep one row per group and issue day, a set
+bounded by the calendar.
 """
 
 from __future__ import annotations
