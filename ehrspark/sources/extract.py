@@ -41,6 +41,21 @@ class Extract:
         self.spark = spark
         self.data_dir = data_dir
 
+    @classmethod
+    def stored(cls, spark: SparkSession, data_dir: str, store) -> Extract:
+        """An extract whose typed core tables come from a finished ``load_extract`` in ``store``.
+
+        Other tables (linked data, code lists) are still read from ``data_dir``.
+        When the load bucketed the patient-keyed tables by ``patid``, joins
+        between them need no shuffle.
+        """
+        ex = cls(spark, data_dir)
+        for prop, table in (("patients", "patients"), ("observations", "observations"),
+                            ("consultations", "consultations"), ("drug_issues", "drug_issues"),
+                            ("practices", "practices")):
+            ex.__dict__[prop] = store.read(table)
+        return ex
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -58,17 +58,24 @@ def _record(store: TableStore, table: str, rows: int) -> None:
     store.write(entry, STATUS_TABLE, append=True)
 
 
+# Tables of a loaded extract that hold one row per patient event, keyed by patid.
+PATIENT_KEYED = ("patients", "observations", "consultations", "drug_issues")
+
+
 def load_tables(
     store: TableStore,
     tables: Mapping[str, Callable[[], DataFrame]],
     overwrite: bool = False,
     resume: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write each named table of ``tables`` (built lazily) and report ``(table_name, row_count)``.
 
     Without flags an existing table is skipped. ``overwrite`` replaces every
     table. ``resume`` continues a stopped load: tables recorded as finished are
-    skipped and tables present without a record are rebuilt.
+    skipped and tables present without a record are rebuilt. ``buckets``
+    stores the patient-keyed tables bucketed and sorted by ``patid`` into that
+    many buckets, so joins between them on ``patid`` are co-located.
     """
     done = _completed(store) if resume else set()
     results: list[WriteResult] = []
@@ -77,7 +84,8 @@ def load_tables(
             results.append(WriteResult(name, "skipped", 0, store.rows(name)))
             continue
         rebuild = overwrite or (resume and store.exists(name))
-        result = store.write(build(), name, overwrite=rebuild)
+        bucket = "patid" if buckets and name in PATIENT_KEYED else None
+        result = store.write(build(), name, overwrite=rebuild, bucket_by=bucket, buckets=buckets)
         if result.action != "skipped":
             _record(store, name, result.table_rows)
         results.append(result)

@@ -81,24 +81,42 @@ class TableStore:
     def rows(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
-    def write(self, df: DataFrame, table: str, overwrite: bool = False, append: bool = False) -> WriteResult:
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        overwrite: bool = False,
+        append: bool = False,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+    ) -> WriteResult:
         """Store ``df`` as ``table`` and report what was done.
 
         Without flags an existing table is left untouched (``skipped``).
+        ``bucket_by`` with ``buckets`` hash-buckets and sorts the table on that
+        column, so later joins and aggregates on it read co-located buckets
+        instead of shuffling.
         """
         if overwrite and append:
             raise ValueError("append and overwrite cannot be combined")
         name = self.qualified(table)
         present = self.exists(table)
+
+        def writer(mode: str):
+            w = df.write.mode(mode).format("parquet")
+            if bucket_by and buckets:
+                w = w.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+            return w
+
         if append:
             before = self.rows(table)
-            df.write.mode("append").format("parquet").saveAsTable(name)
+            writer("append").saveAsTable(name)
             after = self.rows(table)
             return WriteResult(table, "appended", after - before, after)
         if present and not overwrite:
             rows = self.rows(table)
             return WriteResult(table, "skipped", 0, rows)
-        df.write.mode("overwrite" if present else "errorifexists").format("parquet").saveAsTable(name)
+        writer("overwrite" if present else "errorifexists").saveAsTable(name)
         rows = self.rows(table)
         return WriteResult(table, "replaced" if present else "created", rows, rows)
 

@@ -148,3 +148,24 @@ def test_linked_files_keep_study_patients_and_parse_dates(spark, scratch):
     assert st.read("hes_diagnosis_epi").first()["epistart"] is None
     ingest_delimited_file(spark, str(folder / "lookup.csv"), st, encoding="ISO-8859-1")
     assert st.read("lookup").first()["term"] == "café"
+
+
+def test_bucketed_extract_gives_same_results_without_patient_shuffle(spark):
+    import contextlib
+    import io
+
+    from ehrspark.operators import codes, index
+
+    folder = data_dir("sf0.01")
+    st = TableStore.fresh(spark, "bucketed")
+    load_tables(st, extract_tables(Extract(spark, folder).raw), buckets=8)
+    stored = Extract.stored(spark, folder, st)
+    plain = Extract(spark, folder)
+    a = index.case_index(stored.patients, stored.observations, codes.cohort_codes(stored.code_list))
+    b = index.case_index(plain.patients, plain.observations, codes.cohort_codes(plain.code_list))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    joined = stored.observations.join(stored.patients, "patid").groupBy("patid").count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        joined.explain()
+    assert "Exchange hashpartitioning(patid" not in out.getvalue()
