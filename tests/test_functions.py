@@ -243,3 +243,21 @@ def test_drug_eras_grouped_by_ids_keep_look_alikes_apart(spark):
     periods = exposure.issue_periods(spark.createDataFrame(rows, schema))
     assert exposure.drug_eras(periods, doses, products).count() == 1
     assert exposure.drug_eras(periods, doses, products, group_by_ids=True).count() == 2
+
+
+def test_command_line_runner(spark):
+    from ehrspark import cli
+    from ehrspark.sources.store import TableStore
+
+    assert {"case_index", "drug_eras", "load_extract", "exposure_study"} <= set(cli.available_jobs())
+    st = TableStore.fresh(spark, "cli")
+    table, rows = cli.run(spark, "case_index", _folder(), st.namespace)
+    assert table == f"{st.namespace}.case_index" and rows == st.read("case_index").count()
+    table, rows = cli.run(spark, "drug_eras", _folder(), st.namespace)
+    assert rows == st.read("drug_eras").count()
+
+
+def _folder():
+    from tests.conftest import data_dir
+
+    return data_dir("sf0.001")
