@@ -128,8 +128,10 @@ def prepare_outcome_codes(code_list: DataFrame, list_name: str = "outcome") -> D
     )
 
 
-def lookup_codes(medical_dictionary: DataFrame, codes: DataFrame) -> DataFrame:
-    """Dictionary rows, all columns unchanged, whose ``medcodeid`` is in ``codes``."""
+def lookup_codes(medical_dictionary: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Distinct dictionary rows, all columns unchanged, optionally only those whose ``medcodeid`` is in ``codes``."""
+    if codes is None:
+        return medical_dictionary.distinct()
     return medical_dictionary.join(codes.select("medcodeid").distinct(), "medcodeid", "left_semi")
 
 

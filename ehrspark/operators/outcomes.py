@@ -9,7 +9,7 @@ back to a broadcast nested-loop ``LIKE`` over the (bounded) pattern list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows
@@ -26,13 +26,19 @@ def _prefix_patterns(patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return simple, other
 
 
-def outcome_events(hospital: DataFrame, patterns: DataFrame) -> DataFrame:
+def outcome_events(hospital: DataFrame, patterns: DataFrame, condition: Column | None = None) -> DataFrame:
     """Hospital diagnoses whose dotless code is LIKE an outcome pattern, one row per matching pattern.
 
     ``patterns`` has ``baitcode`` (distinct LIKE texts). Output: patid, spno,
-    epikey, epistart, icd, d_order, matchcode (dotless icd), baitcode.
+    epikey, epistart, icd, d_order, matchcode (dotless icd), baitcode. A
+    caller's ``condition`` over ``matchcode`` and ``baitcode`` replaces the
+    LIKE match; it is evaluated as a nested loop over the size-checked,
+    broadcast pattern list.
     """
     events = hospital.select(*EVENT_COLUMNS, F.regexp_replace("icd", r"\.", "").alias("matchcode"))
+    if condition is not None:
+        listed = bounded_broadcast(patterns.select("baitcode").distinct())
+        return events.join(listed, condition, "inner").select(*EVENT_COLUMNS, "matchcode", "baitcode")
     simple, other = _prefix_patterns(patterns.select("baitcode").distinct())
     lengths = sorted({r["plen"] for r in bounded_rows(simple.select("plen").distinct())})
     out_cols = [*EVENT_COLUMNS, "matchcode", "baitcode"]

@@ -261,3 +261,13 @@ def _folder():
     from tests.conftest import data_dir
 
     return data_dir("sf0.001")
+
+
+def test_outcome_events_with_caller_condition(spark):
+    hosp = spark.createDataFrame(
+        [(1, 1, 1, D(2020, 1, 1), "I21.0", 1), (1, 1, 2, D(2020, 1, 1), "I50", 1)],
+        "patid long, spno long, epikey long, epistart date, icd string, d_order int",
+    )
+    patterns = spark.createDataFrame([("I21",), ("I5",)], "baitcode string")
+    got = outcomes.outcome_events(hosp, patterns, F.col("matchcode").startswith(F.col("baitcode")))
+    assert sorted((r["epikey"], r["baitcode"]) for r in got.collect()) == [(1, "I21"), (2, "I5")]
