@@ -39,7 +39,7 @@ def append_batches(store: TableStore, table: str, batches: list[DataFrame]) -> W
     """Append delivery batches one after another; repeated rows inside a batch stay repeated."""
     before = store.rows(table)
     for batch in batches:
-        store.write(batch, table, append=True)
+        store.append(batch, table)
     after = store.rows(table)
     return WriteResult(table, "appended", after - before, after)
 

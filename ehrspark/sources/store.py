@@ -120,6 +120,10 @@ class TableStore:
         rows = self.rows(table)
         return WriteResult(table, "replaced" if present else "created", rows, rows)
 
+    def append(self, df: DataFrame, table: str) -> None:
+        """Add ``df``'s rows to ``table`` (created when absent) without counting rows."""
+        df.write.mode("append").format("parquet").saveAsTable(self.qualified(table))
+
     def drop(self, table: str) -> None:
         """Drop a table this store holds."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
