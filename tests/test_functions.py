@@ -271,3 +271,11 @@ def test_outcome_events_with_caller_condition(spark):
     patterns = spark.createDataFrame([("I21",), ("I5",)], "baitcode string")
     got = outcomes.outcome_events(hosp, patterns, F.col("matchcode").startswith(F.col("baitcode")))
     assert sorted((r["epikey"], r["baitcode"]) for r in got.collect()) == [(1, "I21"), (2, "I5")]
+
+
+def test_command_line_lists_jobs(capsys):
+    from ehrspark import cli
+
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "case_index" in listed and "reconcile_index_dates" not in listed

@@ -68,3 +68,35 @@ def test_observation_ingest_stream_exactly_once(spark, scratch):
     late = F.coalesce(F.col("obsid") % 2 == 0, F.lit(False))
     _waves(spark, scratch, raw, late, lambda d, c: maintained.ingest_observation_stream(d, store, c))
     assert _same(store.read("observations"), ingest_jobs.ingest_observations(spark, folder))
+
+
+def test_observation_stream_from_tab_separated_deliveries(spark, scratch):
+    from pyspark.sql import types as T
+
+    folder = data_dir("sf0.001")
+    raw = Extract(spark, folder).raw("observation")
+    text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    deliveries = str(scratch / f"tsv-deliveries-{uuid.uuid4().hex[:8]}")
+    checkpoint = str(scratch / f"tsv-checkpoint-{uuid.uuid4().hex[:8]}")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in text.columns])
+    store = TableStore.fresh(spark, "t_stream_tsv")
+
+    def deliver(rows):
+        (
+            rows.repartition(2)
+            .write.mode("append")
+            .option("sep", "\t")
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(deliveries)
+        )
+
+    late = F.coalesce(F.col("obsid").cast("long") % 2 == 0, F.lit(False))
+    deliver(text.where(~late))
+    stream = maintained.read_deliveries(spark, deliveries, schema, file_format="csv", max_files=1)
+    maintained.ingest_observation_stream(stream, store, checkpoint).awaitTermination()
+    deliver(text.where(late))
+    stream = maintained.read_deliveries(spark, deliveries, schema, file_format="csv", max_files=1)
+    maintained.ingest_observation_stream(stream, store, checkpoint).awaitTermination()
+    assert _same(store.read("observations"), ingest_jobs.ingest_observations(spark, folder))
