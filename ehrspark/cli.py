@@ -12,6 +12,7 @@ import argparse
 import inspect
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from ehrspark.plans import ingest_jobs, jobs, studies
@@ -55,7 +56,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available_jobs() or not args.data_dir:
         parser.error("give a job from --list and an extract folder")
-    spark = SparkSession.builder.appName(f"ehrspark-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ehrspark-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch job needs no web page; a submitter who wants one sets it explicitly.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     table, rows = run(spark, args.job, args.data_dir, args.namespace)
     print(f"{table}\t{rows}")
     return 0
