@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ehrspark.llm.lexicon import decoded, encoded
 from ehrspark.llm.near_duplicates import near_duplicates
+from ehrspark.llm.packing import packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
+from ehrspark.llm.storage import new_path
+from ehrspark.llm.token_files import read_token_files, write_token_files
+from ehrspark.llm.token_ids import tokenizer_file
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +24,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     cut = remove_repeated_passages(docs, window=50, single_spaces=True)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of all documents' tokens in as few training sequences of 2,048 tokens as best fit finds."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
+    return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the token files of the corpus, and a checksum of its ids as read back."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    path = new_path(spark, "token-files")
+    write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    texts = decoded(encoded(docs, tokenizer), tokenizer)
+    return texts.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -84,6 +84,12 @@ def words_of(column: pa.Array, fold_case: bool = False) -> Words:
     begins[inner] |= ~space[inner]
     ends[inner - 1] |= ~space[inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    hashes = spans_hashed(data, start, end, fold_case)
+    return Words(np.searchsorted(start, offsets), hashes, start, end, data)
+
+
+def spans_hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of the bytes of each ``[start, end)``, given in order and without overlap."""
     hashes = np.empty(len(start), np.uint64)
     table = _FOLDED if fold_case else _BYTE
     at = 0
@@ -98,7 +104,7 @@ def words_of(column: pa.Array, fold_case: bool = False) -> Words:
             s, e = start[at:to] - low, end[at:to] - low
             hashes[at:to] = (sums[e] - sums[s]) * _DOWN[s]
         at = to
-    return Words(np.searchsorted(start, offsets), mixed(hashes), start, end, data)
+    return mixed(hashes)
 
 
 def _long_word(values: np.ndarray) -> np.uint64:
