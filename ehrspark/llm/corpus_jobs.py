@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next, written
 from ehrspark.llm.lexicon import decoded, encoded
 from ehrspark.llm.near_duplicates import near_duplicates
 from ehrspark.llm.packing import packed, token_pieces
@@ -47,3 +48,26 @@ def encoded_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     texts = decoded(encoded(docs, tokenizer), tokenizer)
     return texts.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each text and of an edit of it, and how alike they are.
+
+    The edit replaces the last third of the characters by the beginning of the next document.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(with_fingerprint(docs, "text", "pairs"), ["text", "pairs"])
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    pairs = pairs.withColumn("n_chars", F.length("text")).withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("next_text", F.lit(1), third))
+    )
+    pairs = with_fingerprint(pairs.drop("text", "next_text"), "edited", "edited_pairs")
+    return pairs.select(
+        "doc_id",
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        written("pairs").alias("fingerprint"),
+        written("edited_pairs").alias("edited_fingerprint"),
+        likeness("pairs", "edited_pairs").alias("near_edited"),
+        likeness("pairs", "next_pairs").alias("near_next"),
+    )
