@@ -13,6 +13,7 @@ from ehrspark.llm.repeated_passages import remove_repeated_passages
 from ehrspark.llm.storage import new_path
 from ehrspark.llm.token_files import read_token_files, write_token_files
 from ehrspark.llm.token_ids import tokenizer_file
+from ehrspark.llm.toxicity import toxicity, trained
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,12 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness("pairs", "edited_pairs").alias("near_edited"),
         likeness("pairs", "next_pairs").alias("near_next"),
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a quarter of the documents is held out and never learnt from."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = trained(docs, labels.where(~held_out))
+    return toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

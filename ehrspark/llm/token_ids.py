@@ -34,20 +34,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes Arrow text columns; ``definition`` is the content of a byte-level BPE tokenizer's file.
 
-    Special tokens are recognised in texts and none are added, and truncation and padding are off.
+    Special tokens are recognised in texts, unless ``special_as_text``, and none are added. Truncation and
+    padding are off.
     Units of plain letters, marks and digits are merged here, many at once; all others go through the
     library. A table of fixed size remembers units by their 64-bit hash.
     """
 
     _made: dict[tuple, TextEncoder] = {}
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = special_as_text
         parts = json.loads(definition)
         self.words_only = parts["normalizer"] is not None
         self.merges = Merges(parts["model"])
@@ -58,7 +60,7 @@ class TextEncoder:
     @classmethod
     def of(cls, definition: str, *more) -> TextEncoder:
         """The encoder of this definition that the worker process keeps."""
-        key = (cls, hash(definition))
+        key = (cls, hash(definition), *map(hash, more))
         if key not in cls._made:
             cls._made[key] = cls(definition, *more)
         return cls._made[key]

@@ -24,6 +24,8 @@ _FOLDED = _BYTE.copy()
 _FOLDED[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For words of letters and digits alone: every other ASCII character separates them.
+NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: int, length: int) -> np.ndarray:
@@ -68,14 +70,17 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         at = to
 
 
-def words_of(column: pa.Array, fold_case: bool = False) -> Words:
-    """The words of each text of a ``text_slices`` part; ``fold_case`` ignores the case of A to Z."""
+def words_of(column: pa.Array, fold_case: bool = False, separators: np.ndarray = _SPACE) -> Words:
+    """The words of each text of a ``text_slices`` part; ``fold_case`` ignores the case of A to Z.
+
+    ``separators`` says of each byte whether it stands between words.
+    """
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     first = int(offsets[0])
     size = int(offsets[-1]) - first
     data = np.frombuffer(column.buffers()[2], np.uint8, size, first) if size else np.zeros(0, np.uint8)
     offsets = offsets - first
-    space = _SPACE[data]
+    space = separators[data]
     begins = ~space
     begins[1:] &= space[:-1]
     ends = ~space
