@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ehrspark.llm.chat import conversation_digests, formatted_turns
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next, written
 from ehrspark.llm.lexicon import decoded, encoded
 from ehrspark.llm.near_duplicates import near_duplicates
 from ehrspark.llm.packing import packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
-from ehrspark.llm.storage import new_path
+from ehrspark.llm.storage import new_path, stored
 from ehrspark.llm.token_files import read_token_files, write_token_files
 from ehrspark.llm.token_ids import tokenizer_file
 from ehrspark.llm.toxicity import toxicity, trained
+from ehrspark.llm.url_reputation import Rule, judged
+from ehrspark.llm.vector_search import top_products
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +84,30 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = trained(docs, labels.where(~held_out))
     return toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("int"))
+    vectors = vectors.where(finite).select("vec_id", whole.alias("vector"))
+    return top_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page, by rules on its url and by how much junk its host serves.
+
+    A page counts as bad if more than one in ten of its words ends in a run of symbols.
+    """
+    rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    junk = F.regexp_count("html", F.lit(r"[%#$&*]{3}[\s<]")) > 0.1 * F.regexp_count("html", F.lit(r"\s"))
+    pages = pages.select("page_id", "url", junk.cast("int").alias("bad"))
+    return judged(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Counts and digests of conversations, read back from their formatted token sequences."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    return conversation_digests(stored(formatted_turns(turns, tokenizer), "chat"), tokenizer)
