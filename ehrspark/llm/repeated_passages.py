@@ -8,9 +8,9 @@ so only repeated text gets that far, and each stretch only meets the reference t
 2. Stretches: runs of windows with repeated anchors. Equal stretches collapse into the one of the
    smallest document; every later copy is removed whole.
 3. Owners: the smallest document that holds each window of the remaining stretches. They pair every
-   stretch with the few reference stretches that own some of its windows.
-4. The suffix automaton of each reference stretch is built once per task, and its followers are
-   streamed through it: matching statistics of at least the window length mark the words to remove.
+   document with the few reference documents that own some of its windows.
+4. The suffix automaton of a reference document's stretches is built once per task, and its followers
+   are streamed through it: matching statistics of at least the window length mark the words to remove.
 """
 
 from __future__ import annotations
@@ -43,13 +43,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, single_spaces: b
     """
     if window < ANCHOR_WORDS:
         raise ValueError(f"window must be at least {ANCHOR_WORDS} words")
-    version = F.xxhash64("text")
+    version = F.hash("text")
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), version.alias("version"), "text")
-    anchors = stored(texts.mapInArrow(_anchors(window), "doc_id long, version long, anchor long"), "anchors")
+    anchors = stored(texts.mapInArrow(_anchors(window), "doc_id long, version int, anchor long"), "anchors")
     repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     marked = anchors.join(repeated.select("anchor"), "anchor").groupBy("doc_id", "version").agg(F.collect_list("anchor").alias("anchors"))
     stretches = stored(
-        texts.join(marked, ["doc_id", "version"]).select("doc_id", "version", "text", "anchors").mapInArrow(_stretches(window), "doc_id long, version long, start long, length long, stretch long, words binary"),
+        texts.join(marked, ["doc_id", "version"]).select("doc_id", "version", "text", "anchors").mapInArrow(_stretches(window), "doc_id long, version int, start long, length long, stretch long, words binary"),
         "stretches",
     )
     discard(anchors)
@@ -65,7 +65,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, single_spaces: b
     kept = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     given = docs.select(F.col("doc_id").cast("long").alias("_id"), version.alias("_version"), "text", F.struct(*kept).alias("_kept"))
     same = (given["_id"] == spans["doc_id"]) & (given["_version"] == spans["version"])
-    cut = given.join(spans, same, "left").select("text", "_spans", "_kept")
+    # The spans grow with the corpus, so they are merged and never broadcast.
+    cut = given.join(spans.hint("merge"), same, "left").select("text", "_spans", "_kept")
     kept_type = docs.select(F.struct(*kept).alias("s")).schema["s"].dataType.simpleString()
     out = cut.mapInArrow(_without(single_spaces), f"_kept {kept_type}, text string, n_words long, n_removed long")
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
@@ -135,22 +136,23 @@ def _stretches(window: int):
 def _owned_spans(stretches: DataFrame, first: DataFrame, window: int) -> DataFrame:
     """Spans of the first copy of each stretch that other stretches of smaller documents hold."""
     owned = stretches.join(first.withColumnRenamed("owner", "doc_id"), ["stretch", "doc_id"], "left_semi")
-    reference = stored(owned.groupBy("stretch", "doc_id").agg(F.max("words").alias("words")), "reference")
+    parts = owned.groupBy("stretch", "doc_id").agg(F.max("words").alias("words")).groupBy("doc_id")
+    reference = stored(parts.agg(F.collect_list(F.struct("stretch", "words")).alias("stretches")), "reference")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.slice(at, 1000)
-                parts = [np.unique(windows(np.frombuffer(w, np.uint64), window)) for w in some.column(2).to_pylist()]
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
+                parts = [np.concatenate([windows(np.frombuffer(s["words"], np.uint64), window) for s in held]) for held in some.column(1).to_pylist()]
+                parts = [np.unique(p) for p in parts]
                 rows = pa.array(np.repeat(np.arange(len(parts)), [len(p) for p in parts]))
-                yield pa.record_batch([some.column(0).take(rows), some.column(1).take(rows), pa.array(np.concatenate(parts).view(np.int64))], ["stretch", "doc_id", "window"])
-
-    held = reference.mapInArrow(hashed, "stretch long, doc_id long, window long")
-    held = stored(held, "windows")
-    owners = held.groupBy("window").agg(F.min("doc_id").alias("owner_id"), F.max("doc_id").alias("last_id"), F.min_by("stretch", "doc_id").alias("owner")).where("owner_id < last_id")
-    pairs = held.join(owners, "window").where("owner_id < doc_id").select("stretch", "owner").distinct()
-    sources = reference.select(F.col("stretch").alias("owner"), F.col("words").alias("source"))
-    matched = pairs.join(reference.select("stretch", "words"), "stretch").join(sources, "owner").select("stretch", "words", "owner", "source")
+                yield pa.record_batch([some.column(0).take(rows), pa.array(np.concatenate(parts).view(np.int64))], ["doc_id", "window"])
+
+    held = stored(reference.mapInArrow(hashed, "doc_id long, window long"), "windows")
+    owners = held.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+    pairs = held.join(owners, "window").where("owner < doc_id").select("doc_id", "owner").distinct()
+    sources = reference.toDF("owner", "source")
+    matched = pairs.join(reference, "doc_id").join(sources, "owner").select("owner", "stretches", "source")
     found = stored(matched.mapInArrow(_matches(window), "stretch long, begin long, end long"), "matches")
     discard(held, reference)
     places = owned.select("stretch", "doc_id", "version", "start")
@@ -163,13 +165,17 @@ def _matches(window: int):
         for batch in batches:
             stretch, begin, end = [], [], []
             for at in range(len(batch)):
-                if batch.column(2)[at].as_py() != owner:
-                    owner = batch.column(2)[at].as_py()
-                    automaton = SuffixAutomaton(np.frombuffer(batch.column(3)[at].as_py(), np.uint64).tolist())
-                for b, e in automaton.spans(np.frombuffer(batch.column(1)[at].as_py(), np.uint64).tolist(), window):
-                    stretch.append(batch.column(0)[at].as_py())
-                    begin.append(b)
-                    end.append(e)
+                if batch.column(0)[at].as_py() != owner:
+                    owner, sequence = batch.column(0)[at].as_py(), []
+                    for k, source in enumerate(batch.column(2)[at].as_py()):
+                        # No word has a negative hash, so nothing matches across two stretches.
+                        sequence += [*np.frombuffer(source["words"], np.uint64).tolist(), -1 - k]
+                    automaton = SuffixAutomaton(sequence)
+                for own in batch.column(1)[at].as_py():
+                    for b, e in automaton.spans(np.frombuffer(own["words"], np.uint64).tolist(), window):
+                        stretch.append(own["stretch"])
+                        begin.append(b)
+                        end.append(e)
             yield pa.record_batch([pa.array(stretch, pa.int64()), pa.array(begin, pa.int64()), pa.array(end, pa.int64())], ["stretch", "begin", "end"])
 
     return part
