@@ -21,7 +21,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``: the fingerprint of column ``text`` as an array of up to 64 numbers.
 
     Each number holds its class and 32 bits of hash, one for each class that has items. Equal texts have equal
-    fingerprints. A text of fewer than three words is one item; a null text counts as empty.
+    fingerprints. A text of fewer than three words is one item; a null text counts as empty. Store the result
+    before filtering on the fingerprint: a filter pushed below it would work it out many times over.
     """
     words, items, repeats, begins, every, two = (f"_{name}_{part}" for part in ("words", "items", "repeats", "begins", "every", "two"))
     run = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(RUN_WORDS)))

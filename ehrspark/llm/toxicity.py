@@ -61,7 +61,7 @@ def trained(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     kept = kept.orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "term").limit(terms)
     model = _trie([bytes(r.term) for r in kept.collect()])
     rows = sample.mapInArrow(_counted(model), "toxic int, counts array<double>").groupBy("toxic", "counts").count().collect()
-    features = np.array([r.counts for r in rows]).reshape(len(rows), -1)
+    features = np.array([r.counts for r in rows]).reshape(len(rows), 4)
     return model._replace(weights=_fitted(features, np.array([r.toxic for r in rows]), np.array([r["count"] for r in rows])))
 
 
