@@ -81,14 +81,15 @@ def measurement_codes(code_list: DataFrame, list_name: str = "measurement") -> D
     )
 
 
-def exposure_products(code_list: DataFrame, list_name: str = "exposure") -> DataFrame:
-    """Distinct ``(prodcodeid, substance)`` of the exposure list; rows without a substance tag nothing."""
-    return (
+def exposure_products(code_list: DataFrame, list_name: str = "exposure", untagged: bool = False) -> DataFrame:
+    """Distinct ``(prodcodeid, substance)`` of the exposure list; ``untagged`` keeps products without a substance."""
+    products = (
         list_rows(code_list, list_name)
         .select(code_as_id("code").alias("prodcodeid"), F.col("category").alias("substance"))
-        .where(F.col("prodcodeid").isNotNull() & F.col("substance").isNotNull())
+        .where(F.col("prodcodeid").isNotNull())
         .distinct()
     )
+    return products if untagged else products.where(F.col("substance").isNotNull())
 
 
 def exposure_drugs(code_list: DataFrame, list_name: str = "exposure") -> DataFrame:

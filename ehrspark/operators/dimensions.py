@@ -34,22 +34,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if small else df
 
 
-class DimensionTooLargeError(ValueError):
-    """A table expected to be a small dimension exceeds its row bound."""
-
-
-def bounded_rows(df: DataFrame, max_rows: int = 10_000) -> list:
-    """Rows of a small dimension table as a list, refusing anything over ``max_rows``.
-
-    Used only for study parameters such as the list of study drugs, which
-    become literal values of a plan.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise DimensionTooLargeError(f"expected at most {max_rows} rows")
-    return rows
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` at a reliable checkpoint when the session names a checkpoint folder.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.functions.dates import age_at, month_diff
-from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows
+from ehrspark.operators.dimensions import bounded_broadcast
 
 EXPOSURE_COLUMNS = ("patid", "prodcodeid", "issuedate", "dosageid", "quantity", "quantunitid", "duration")
 PERIOD_GROUP = ("patid", "prodcodeid", "dosageid")
@@ -161,7 +161,7 @@ def exposure_cohorts(patients: DataFrame, exposures: DataFrame, drugs: DataFrame
     patient, and each patient row is exploded into one row per drug, so
     there is no cross join and one shuffle per side.
     """
-    rows = bounded_rows(drugs.select("class", "substance", "idate"))
+    rows = drugs.select("class", "substance", "idate").collect()
     if not rows:
         empty = "patid bigint, class string, substance string, cohort string, substanceexposuredate date, classexposuredate date"
         return patients.sparkSession.createDataFrame([], empty)

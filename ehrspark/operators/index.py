@@ -240,7 +240,6 @@ def reconcile_index_dates(computed: DataFrame, expected: DataFrame) -> DataFrame
     exp = expected.select("patid", F.col("indexdate").alias("expected_date"))
     status = (
         F.when(F.col("computed_date").isNull(), F.lit("missing"))
-        .when(F.col("expected_date").isNull(), F.lit("missing"))
         .when(F.col("computed_date") != F.col("expected_date"), F.lit("differs"))
     )
     return (

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows
+from ehrspark.operators.dimensions import bounded_broadcast
 
 EVENT_COLUMNS = ("patid", "spno", "epikey", "epistart", "icd", "d_order")
 
@@ -40,7 +40,7 @@ def outcome_events(hospital: DataFrame, patterns: DataFrame, condition: Column |
         listed = bounded_broadcast(patterns.select("baitcode").distinct())
         return events.join(listed, condition, "inner").select(*EVENT_COLUMNS, "matchcode", "baitcode")
     simple, other = _prefix_patterns(patterns.select("baitcode").distinct())
-    lengths = sorted({r["plen"] for r in bounded_rows(simple.select("plen").distinct())})
+    lengths = sorted({r["plen"] for r in simple.select("plen").distinct().collect()})
     out_cols = [*EVENT_COLUMNS, "matchcode", "baitcode"]
     matched = None
     if lengths:

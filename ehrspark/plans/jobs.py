@@ -26,7 +26,7 @@ from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import quality as quality_ops
 from ehrspark.operators import sampling as sampling_ops
 from ehrspark.operators import summaries as summary_ops
-from ehrspark.operators.dimensions import bounded_broadcast, bounded_rows, checkpointed
+from ehrspark.operators.dimensions import bounded_broadcast, checkpointed
 from ehrspark.sources import ingest
 from ehrspark.sources.export import export_delimited as export_delimited_file
 from ehrspark.sources.export import read_delimited
@@ -139,9 +139,10 @@ def _exposures(ex: Extract) -> DataFrame:
 
 
 def drug_exposures(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Distinct issues of the study products tagged with their substance; stored as ``drug_exposures``."""
-    st = _store(spark, store, "exposure")
-    st.write(_exposures(Extract(spark, data_dir)), "drug_exposures")
+    """Distinct issues of the study products tagged with their substance, if any; stored as ``drug_exposures``."""
+    st, ex = _store(spark, store, "exposure"), Extract(spark, data_dir)
+    products = code_ops.exposure_products(ex.code_list, untagged=True)
+    st.write(exposure_ops.drug_exposures(ex.drug_issues, products), "drug_exposures")
     return st.read("drug_exposures")
 
 
@@ -431,7 +432,7 @@ def _cases(ex: Extract) -> DataFrame:
 
 def _condition_types(ex: Extract) -> list[str]:
     """Condition types of the cohort code list, in order; a small checked dimension."""
-    rows = bounded_rows(code_ops.cohort_codes(ex.code_list).select("codetype").distinct())
+    rows = code_ops.cohort_codes(ex.code_list).select("codetype").distinct().collect()
     return sorted(r["codetype"] for r in rows if r["codetype"] is not None)
 
 

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _format(sep: str) -> dict:
+    """Text as it is: outer spaces stay, and a quotation mark in a value is written twice."""
+    return {"header": True, "sep": sep, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> str:
     """Write ``df`` as delimited text with a header row into the new folder ``path``.
 
@@ -13,10 +18,10 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
     folder is an error, never overwritten.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("sep", sep).csv(path)
+    out.write.mode("errorifexists").options(**_format(sep)).csv(path)
     return path
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read delimited text with a header row, every column as text, as written by ``export_delimited``."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    return spark.read.options(**_format(sep)).option("inferSchema", False).option("multiLine", True).csv(path)

@@ -79,10 +79,10 @@ def test_problem_referral_and_staff_files(spark, scratch):
 
 def test_reconcile_statuses(spark):
     computed = spark.createDataFrame(
-        [(1, dt.date(2010, 1, 1)), (2, dt.date(2011, 1, 1)), (3, None)], "patid long, indexdate date"
+        [(1, dt.date(2010, 1, 1)), (2, dt.date(2011, 1, 1)), (3, None), (5, dt.date(2010, 1, 1))], "patid long, indexdate date"
     )
     expected = spark.createDataFrame(
-        [(1, dt.date(2010, 1, 1)), (2, dt.date(2012, 1, 1)), (3, dt.date(2013, 1, 1)), (4, dt.date(2014, 1, 1))],
+        [(1, dt.date(2010, 1, 1)), (2, dt.date(2012, 1, 1)), (3, dt.date(2013, 1, 1)), (4, dt.date(2014, 1, 1)), (5, None)],
         "patid long, indexdate date",
     )
     got = {r["patid"]: r["status"] for r in index.reconcile_index_dates(computed, expected).collect()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
 import datetime as dt
 
 import pytest
@@ -114,6 +116,13 @@ def test_lookups_keep_text_byte_for_byte(spark):
     assert stored.exceptAll(original).count() == 0 and original.exceptAll(stored).count() == 0
 
 
+def test_export_keeps_text_for_other_readers(spark, scratch):
+    rows = [(' outer "spaces", kept ', "x"), ('"', " , ")]
+    path = export_delimited(spark.createDataFrame(rows, "term string, code string"), str(scratch / "export-exact"), single_file=True)
+    with next(Path(path).glob("part-*.csv")).open(newline="") as file:
+        assert [tuple(r) for r in csv.reader(file)] == [("term", "code"), *rows]
+
+
 def test_export_round_trip(spark, scratch):
     df = spark.createDataFrame([(1, "a,b", 0.5), (2, "µ – é", None)], "id long, term string, p double")
     path = export_delimited(df, str(scratch / "export-csv"), ",", single_file=True)
