@@ -40,7 +40,7 @@ class TextEncoder:
     library. A table of fixed size remembers units by their 64-bit hash.
     """
 
-    _made: dict[tuple, TextEncoder] = {}
+    _made: dict[type, tuple[tuple, TextEncoder]] = {}
 
     def __init__(self, definition: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,11 +59,12 @@ class TextEncoder:
 
     @classmethod
     def of(cls, definition: str, *more) -> TextEncoder:
-        """The encoder of this definition that the worker process keeps."""
-        key = (cls, hash(definition), *map(hash, more))
-        if key not in cls._made:
-            cls._made[key] = cls(definition, *more)
-        return cls._made[key]
+        """The encoder of this definition; a worker process keeps the last one of each class."""
+        key = (definition, *more)
+        if cls not in cls._made or cls._made[cls][0] != key:
+            cls._made.pop(cls, None)
+            cls._made[cls] = (key, cls(definition, *more))
+        return cls._made[cls][1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``; ``texts`` is a ``text_slices`` part."""
