@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,7 +165,7 @@ def decoded(tokens: DataFrame, tokenizer: str) -> DataFrame:
     Null ids count as none and give an empty text. A ``text`` column of the input is replaced.
     """
     names = [c for c in tokens.columns if c != "text"]
-    rows = tokens.select(F.struct(*names).alias("row"), "ids")
+    rows = tokens.select(F.struct(*names).alias("row"))
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = TextEncoder.of(tokenizer).tokenizer
@@ -172,7 +173,7 @@ def decoded(tokens: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                lists = [np.frombuffer(b or b"", "<u4").tolist() for b in some.column(1).to_pylist()]
+                lists = [np.frombuffer(b or b"", "<u4").tolist() for b in pc.struct_field(some.column(0), "ids").to_pylist()]
                 if library.decoder is None:
                     texts = [" ".join(map(written.__getitem__, ids)) for ids in lists]
                 else:
