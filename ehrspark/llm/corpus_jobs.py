@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ehrspark.llm.chat import conversation_digests, formatted_turns
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next, written
-from ehrspark.llm.lexicon import decoded, encoded
+from ehrspark.llm.lexicon import encoded
 from ehrspark.llm.near_duplicates import near_duplicates
 from ehrspark.llm.packing import packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
@@ -50,7 +50,7 @@ def encoded_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    texts = decoded(encoded(docs, tokenizer), tokenizer)
+    texts = encoded(docs, tokenizer, with_decoded=True)
     return texts.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -134,13 +134,14 @@ class LexiconEncoder(TextEncoder):
         return np.concatenate([self.lexicon.ids.astype(np.int32), flat]), begins, counts
 
 
-def encoded(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000, with_decoded: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids`` for every row of ``docs (doc_id, text)``, as the tokenizer's library encodes.
 
     ``tokenizer`` is the content of the file of a byte-level BPE tokenizer that drops white space. The
     lexicon holds the ``lexicon_size`` most frequent words of ``docs``. ``ids`` are little-endian unsigned
-    32-bit integers. Null, empty and blank texts have no ids. Repeated rows each get a row; a null doc_id
-    stays null; other columns are not read.
+    32-bit integers. ``with_decoded`` adds the ``text`` that ``decoded`` gives, in the same pass. Null, empty
+    and blank texts have no ids. Repeated rows each get a row; a null doc_id stays null; other columns are
+    not read.
     """
     words = frequent_words(docs, lexicon_size)
     encoder = TextEncoder.of(tokenizer)
@@ -150,13 +151,34 @@ def encoded(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000) -> Data
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = LexiconEncoder.of(tokenizer, lexicon)
+        decoder = Decoder(encoder.tokenizer) if with_decoded else None
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 ids, bounds = encoder.encode(texts)
                 binary = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.record_batch([batch.column(0).slice(at, len(texts)), pa.array(np.diff(bounds)), binary.cast(pa.binary())], ["doc_id", "n_tokens", "ids"])
+                columns = {"doc_id": batch.column(0).slice(at, len(texts)), "n_tokens": pa.array(np.diff(bounds)), "ids": binary.cast(pa.binary())}
+                if decoder:
+                    columns["text"] = decoder.texts(ids, bounds)
+                yield pa.record_batch(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(part, "doc_id long, n_tokens long, ids binary")
+    kind = "doc_id long, n_tokens long, ids binary" + (", text string" if with_decoded else "")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(part, kind)
+
+
+class Decoder:
+    """Texts of token ids as the tokenizer's library decodes them, special tokens included."""
+
+    def __init__(self, library):
+        self.library = library
+        self.tokens = pa.array([library.id_to_token(k) or "" for k in range(library.get_vocab_size())], pa.string())
+
+    def texts(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Text i is that of ``ids[bounds[i]:bounds[i + 1]]``."""
+        if self.library.decoder is None:
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.tokens.take(pa.array(ids)))
+            return pc.binary_join(lists, " ")
+        lists = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        return pa.array(self.library.decode_batch(lists, skip_special_tokens=False), pa.string())
 
 
 def decoded(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -168,17 +190,13 @@ def decoded(tokens: DataFrame, tokenizer: str) -> DataFrame:
     rows = tokens.select(F.struct(*names).alias("row"))
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = TextEncoder.of(tokenizer).tokenizer
-        written = [library.id_to_token(k) or "" for k in range(library.get_vocab_size())]
+        decoder = Decoder(TextEncoder.of(tokenizer).tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                lists = [np.frombuffer(b or b"", "<u4").tolist() for b in pc.struct_field(some.column(0), "ids").to_pylist()]
-                if library.decoder is None:
-                    texts = [" ".join(map(written.__getitem__, ids)) for ids in lists]
-                else:
-                    texts = library.decode_batch(lists, skip_special_tokens=False)
-                yield pa.record_batch([some.column(0), pa.array(texts, pa.string())], ["row", "text"])
+                lists = [b or b"" for b in pc.struct_field(some.column(0), "ids").to_pylist()]
+                bounds = np.cumsum([0, *map(len, lists)]) // 4
+                yield pa.record_batch([some.column(0), decoder.texts(np.frombuffer(b"".join(lists), "<u4"), bounds)], ["row", "text"])
 
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(part, f"row {kind}, text string").select("row.*", "text")

@@ -93,6 +93,8 @@ def test_ids_and_texts_equal_the_library(docs, rows):
         ids = library.encode(text or "", add_special_tokens=False).ids
         want.append((str(doc_id), ids, library.decode(ids, skip_special_tokens=False)))
     got = decoded(encoded(docs, definition, lexicon_size=50), definition).collect()
+    one_pass = encoded(docs, definition, lexicon_size=50, with_decoded=True).collect()
+    assert sorted(map(repr, one_pass)) == sorted(map(repr, got))
     assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in got) == sorted(want)
 
 
