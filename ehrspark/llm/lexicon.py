@@ -1,17 +1,15 @@
 """Encoding with a lexicon of frequent words, compiled into a minimal acyclic transducer.
 
 Words that end alike share their last states. Each edge carries a number, and the numbers along a word's
-path add up to its place in the table of id outputs. The arrays lie in one file that all worker processes
-of a machine map into memory together.
+path add up to its place in the table of id outputs. Worker processes map the arrays from a file, so that
+the system can drop and re-read their pages.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +17,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ehrspark.llm.storage import discard, stored
 from ehrspark.llm.token_ids import TextEncoder
 from ehrspark.llm.word_hashes import text_slices
 
+LONGEST = 64
 FIELDS = ("edge", "target", "number", "final", "bounds", "ids")
 
 
 def frequent_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts, ties in order of the words."""
-    words = docs.select(F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")).where("word <> ''")
-    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return [r.word for r in ranked.collect()]
+    """The most frequent words of all texts, at most ``size``; of equally frequent words, all or none.
+
+    Words of more than ``LONGEST`` characters are left out, which bounds the lexicon's memory.
+    """
+    words = docs.select(F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")).where(F.length("word").between(1, LONGEST))
+    counted = stored(words.groupBy("word").agg(F.count("*").alias("times")), "word-counts")
+    room, least = size, None
+    for r in counted.groupBy("times").count().orderBy(F.desc("times")).limit(size).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r.times
+    frequent = [r.word for r in counted.where(F.col("times") >= least).select("word").collect()] if least else []
+    discard(counted)
+    return frequent
 
 
 def compiled(words: list[str], ids: list[list[int]]) -> bytes:
@@ -77,20 +88,18 @@ def compiled(words: list[str], ids: list[list[int]]) -> bytes:
         "bounds": np.cumsum([0, *map(len, outputs)]),
         "ids": np.concatenate([*map(np.array, outputs), []]),
     }
-    parts = [np.asarray(arrays[name], np.int64) for name in FIELDS]
-    return np.array([root, *map(len, parts)], np.int64).tobytes() + b"".join(p.tobytes() for p in parts)
+    parts = [np.asarray(arrays[name], np.uint32) for name in FIELDS]
+    return np.array([root, *map(len, parts)], np.uint32).tobytes() + b"".join(p.tobytes() for p in parts)
 
 
 class Lexicon:
-    """A compiled lexicon, mapped from a file that the machine's processes share."""
+    """A compiled lexicon, mapped from a file that vanishes with the process."""
 
     def __init__(self, content: bytes):
-        path = Path(tempfile.gettempdir()) / f"lexicon-{hashlib.sha256(content).hexdigest()[:32]}"
-        if not path.exists():
-            with tempfile.NamedTemporaryFile(dir=path.parent, delete=False) as file:
-                file.write(content)
-            os.replace(file.name, path)
-        mapped = np.memmap(path, np.int64, "r")
+        with tempfile.TemporaryFile() as file:
+            file.write(content)
+            file.flush()
+            mapped = np.memmap(file, np.uint32, "r")
         self.root, *sizes = mapped[: len(FIELDS) + 1].tolist()
         ends = np.cumsum([len(FIELDS) + 1, *sizes])
         self.edge, self.target, self.number, self.final, self.bounds, self.ids = (mapped[a:b] for a, b in zip(ends, ends[1:]))
@@ -101,7 +110,7 @@ class Lexicon:
         out = np.full(len(start), -1)
         going, at = np.arange(len(start)), start.copy()
         while len(going) and len(self.edge):
-            wanted = (state[going] << 8) | data[at[going]]
+            wanted = ((state[going] << 8) | data[at[going]]).astype(np.uint32)
             edge = np.minimum(np.searchsorted(self.edge, wanted), len(self.edge) - 1)
             found = self.edge[edge] == wanted
             going, edge = going[found], edge[found]
