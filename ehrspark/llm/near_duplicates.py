@@ -8,8 +8,10 @@
 3. Every candidate is compared with the hubs of its buckets, not with all their members. The
    similarity is estimated from the registers and the two exact set sizes by maximum likelihood, and
    pairs with a chance to reach the threshold are verified on their full sets.
-4. Buckets whose members still lie in different components get further hubs and at last all pairs
-   across components, so no link depends on the choice of a hub.
+4. Buckets whose members still lie in different components get further hubs. At last their members are
+   joined across components by rare shingles: two sets that reach the threshold must share one of the
+   first few in order of frequency. So no link depends on the choice of a hub, and members of a large
+   group that are not alike enough are never paired.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.llm.components import connected_components
@@ -70,8 +72,7 @@ def _links(members: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, s
     tested, links, open_members = None, None, members
     for hubs in (*HUBS, None):
         if hubs is None:
-            other = open_members.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = open_members.withColumnRenamed("node", "a").join(other, "bucket").where("component < other")
+            pairs = _sharing_rare(open_members.select("node", "component").distinct(), texts, words, similarity)
         else:
             salts = range(hubs)
             chosen = open_members.groupBy("bucket").agg(*(F.min_by("node", F.xxhash64("node", F.lit(s))).alias(f"h{s}") for s in salts))
@@ -95,6 +96,40 @@ def _links(members: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, s
     return links
 
 
+def _sharing_rare(nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``nodes (node, component)`` across components that may reach the similarity.
+
+    Sets of m and n shingles reach it if they share at least ``(m + n) * similarity / (1 + similarity)``.
+    In any common order, here from rare to frequent, the first one they share must then have that many
+    in both sets, itself included, from there on. Shingles that no other component holds come first in
+    that order and need no place in it.
+    """
+    part_of, whole = round(similarity * 10000), 10000
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, some in text_slices(batch.column(2)):
+                keys = shingle_keys(words_of(some, fold_case=True), words)
+                row = (keys >> np.uint64(54)).astype(np.int64)
+                owner = pa.array(row + at)
+                yield pa.record_batch(
+                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.bincount(row)[row]), pa.array((keys & _LOW54).view(np.int64))],
+                    ["node", "component", "n", "shingle"],
+                )
+
+    held = texts.join(nodes, "node").select("node", "component", "text").mapInArrow(part, "node long, component long, n long, shingle long")
+    held = stored(held, "shingles")
+    times = held.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = held.join(times.where("low < high").select("shingle", "times"), "shingle")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle")))
+    first = common.withColumn("left", left).where(F.col("left") * whole >= F.col("n") * part_of)
+    first = stored(first.select("shingle", "node", "component", "n", "left"), "rare-shingles")
+    discard(held)
+    a, b = first.toDF("shingle", "a", "component_a", "n_a", "left_a"), first.toDF("shingle", "b", "component_b", "n_b", "left_b")
+    enough = F.least("left_a", "left_b") * (whole + part_of) >= (F.col("n_a") + F.col("n_b")) * part_of
+    return a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & enough)
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
