@@ -1,9 +1,9 @@
 """Loading deliveries into stored tables: merges without duplicates and restartable extract loads.
 
-A whole-extract load records each finished table in a ``load_status`` table of
-the same namespace. A restarted load skips tables recorded as finished and
-rebuilds any table present without a record - one the stop left part-written -
-so every table ends exactly as one uninterrupted load leaves it.
+A whole-extract load records in a ``load_status`` table of the same namespace
+when it begins a table and when it has finished it. A restarted load skips
+tables whose latest record says finished and builds all others again, so every
+table ends exactly as one uninterrupted load leaves it.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ehrspark.sources import ingest
-from ehrspark.sources.files import existing_paths, named_paths
+from ehrspark.sources.files import existing_paths, input_files, named_paths
 from ehrspark.sources.store import TableStore, WriteResult, report
 
 STATUS_TABLE = "load_status"
@@ -45,12 +46,14 @@ def append_batches(store: TableStore, table: str, batches: list[DataFrame]) -> W
 
 
 def _completed(store: TableStore) -> set[str]:
+    """Tables whose latest record has a row count; a write that only began has none."""
     if not store.exists(STATUS_TABLE):
         return set()
-    return {r["table_name"] for r in store.read(STATUS_TABLE).select("table_name").distinct().collect()}
+    latest = store.read(STATUS_TABLE).groupBy("table_name").agg(F.max_by("row_count", "completed_at").alias("rows"))
+    return {r["table_name"] for r in latest.where("rows is not null").collect()}
 
 
-def _record(store: TableStore, table: str, rows: int) -> None:
+def _record(store: TableStore, table: str, rows: int | None) -> None:
     entry = store.spark.createDataFrame(
         [(table, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "table_name string, row_count bigint, completed_at timestamp",
@@ -85,6 +88,8 @@ def load_tables(
             continue
         rebuild = overwrite or (resume and store.exists(name))
         bucket = "patid" if buckets and name in PATIENT_KEYED else None
+        if rebuild or not store.exists(name):
+            _record(store, name, None)
         result = store.write(build(), name, overwrite=rebuild, bucket_by=bucket, buckets=buckets)
         if result.action != "skipped":
             _record(store, name, result.table_rows)
@@ -111,6 +116,18 @@ def extract_tables(raw: Callable[[str], DataFrame]) -> dict[str, Callable[[], Da
     }
 
 
+def _delivery_reader(spark: SparkSession, sep: str = "\t") -> DataFrameReader:
+    return (
+        spark.read.option("sep", sep)
+        .option("header", True)
+        .option("inferSchema", False)
+        .option("enforceSchema", False)
+        .option("nullValue", "NA")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def read_delivery(spark: SparkSession, folder: str, pattern: str, sep: str = "\t") -> DataFrame:
     """Read delimited delivery files of ``folder`` whose names match the glob ``pattern``.
 
@@ -120,16 +137,8 @@ def read_delivery(spark: SparkSession, folder: str, pattern: str, sep: str = "\t
     (outer spaces kept; dates and ids are trimmed when typed), headers name
     the columns, and ``NA`` and empty fields are NULL.
     """
-    reader = (
-        spark.read.option("sep", sep)
-        .option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("nullValue", "NA")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    named = existing_paths(spark, named_paths(folder, pattern))
+    reader = _delivery_reader(spark, sep)
+    named =existing_paths(spark, named_paths(folder, pattern))
     if named:
         return reader.csv(named)
     return reader.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).csv(folder)
@@ -158,15 +167,17 @@ def merge_staff_files(spark: SparkSession, folder: str, store: TableStore, table
     missing columns NULL, and stored rows are aligned the same way before new
     rows are appended.
     """
-    rows = read_delivery(spark, folder, "*Staff*.txt")
+    files = [f for path in existing_paths(spark, named_paths(folder, "*Staff*.txt")) for f in input_files(spark, path)]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        by_header.setdefault(tuple(_delivery_reader(spark).csv(file).columns), []).append(file)
+    parts = [_delivery_reader(spark).csv(alike) for alike in by_header.values()] or [read_delivery(spark, folder, "*Staff*.txt")]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     if store.exists(table):
         stored = store.read(table)
         missing = [c for c in rows.columns if c not in stored.columns]
         if missing:
-            widened = stored.unionByName(rows.limit(0), allowMissingColumns=True)
-            store.write(widened, f"{table}_widened", overwrite=True)
-            store.write(store.read(f"{table}_widened"), table, overwrite=True)
-            store.drop(f"{table}_widened")
+            store.write(stored.unionByName(rows.limit(0), allowMissingColumns=True), table, overwrite=True)
         cols = store.read(table).columns
         rows = rows.unionByName(store.read(table).limit(0), allowMissingColumns=True).select(*cols)
     return merge_distinct(store, table, rows)

@@ -5,6 +5,10 @@ modes follow the extract loaders: create when absent and otherwise skip,
 replace on ``overwrite``, add rows on ``append``; asking for both is an error.
 Tables are Parquet in the namespace's location, which by default lies under
 the session's warehouse directory - shared storage on a cluster.
+
+Every new or replaced table is written to a folder of its own and gets its name
+only once it is complete, so a write that stops leaves the table as it was. The
+folders of stopped writes and of replaced tables stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# Ends the name of a complete table that is about to replace another.
+NEXT = "__next"
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,11 @@ class TableStore:
         return f"`{self.namespace}`.`{_check_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{_check_name(table)}")
+        """Whether the table is there; a replacement that stopped before its last step is finished first."""
+        name = f"{self.namespace}.{_check_name(table)}"
+        if not self.spark.catalog.tableExists(name) and self.spark.catalog.tableExists(name + NEXT):
+            self._take_next(table)
+        return self.spark.catalog.tableExists(name)
 
     def read(self, table: str) -> DataFrame:
         """The stored table, with its file listing refreshed so writes from other sessions show."""
@@ -108,7 +118,7 @@ class TableStore:
                 w = w.bucketBy(buckets, bucket_by).sortBy(bucket_by)
             return w
 
-        if append:
+        if append and present:
             before = self.rows(table)
             writer("append").saveAsTable(name)
             after = self.rows(table)
@@ -116,17 +126,36 @@ class TableStore:
         if present and not overwrite:
             rows = self.rows(table)
             return WriteResult(table, "skipped", 0, rows)
-        writer("overwrite" if present else "errorifexists").saveAsTable(name)
+        new = writer("errorifexists").option("path", self._new_folder(table))
+        if present:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table + NEXT)}")
+            new.saveAsTable(self.qualified(table + NEXT))
+            self.spark.sql(f"DROP TABLE {name}")
+            self._take_next(table)
+        else:
+            new.saveAsTable(name)
         rows = self.rows(table)
-        return WriteResult(table, "replaced" if present else "created", rows, rows)
+        action = "appended" if append else "replaced" if present else "created"
+        return WriteResult(table, action, rows, rows)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add ``df``'s rows to ``table`` (created when absent) without counting rows."""
-        df.write.mode("append").format("parquet").saveAsTable(self.qualified(table))
+        out = df.write.mode("append").format("parquet")
+        if not self.exists(table):
+            out = out.option("path", self._new_folder(table))
+        out.saveAsTable(self.qualified(table))
 
     def drop(self, table: str) -> None:
         """Drop a table this store holds."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        for name in (table + NEXT, table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def _new_folder(self, table: str) -> str:
+        """A folder that no earlier write used, so one that stopped part way is never in the way."""
+        return f"{self.location()}/{_check_name(table)}-{uuid.uuid4().hex}"
+
+    def _take_next(self, table: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table + NEXT)} RENAME TO {self.qualified(table)}")
 
 
 def report(spark: SparkSession, results: list[WriteResult]) -> DataFrame:

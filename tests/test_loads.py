@@ -13,7 +13,7 @@ from ehrspark.plans import ingest_jobs
 from ehrspark.sources import ingest
 from ehrspark.sources.export import export_delimited, read_delimited
 from ehrspark.sources.extract import Extract
-from ehrspark.sources.loads import append_batches, extract_tables, load_tables, merge_distinct, read_delivery
+from ehrspark.sources.loads import append_batches, extract_tables, load_tables, merge_distinct, merge_staff_files, read_delivery
 from ehrspark.sources.store import TableStore
 from tests.conftest import data_dir
 
@@ -107,6 +107,45 @@ def test_resume_rebuilds_partial_tables(spark):
     assert again == whole
 
 
+def test_writes_survive_a_stop(spark):
+    st = TableStore.fresh(spark, "stopped")
+    # What a first write leaves behind that stopped part way.
+    spark.range(3).write.parquet(f"{st.location()}/t")
+    assert st.write(spark.range(5), "t").action == "created"
+    assert st.rows("t") == 5
+    # A replacement that stopped between dropping the old table and naming the new one.
+    st.write(spark.range(7), "t__next")
+    spark.sql(f"DROP TABLE {st.qualified('t')}")
+    assert st.rows("t") == 7
+    # A table can be replaced by what is read from it.
+    assert st.write(st.read("t").where("id < 4"), "t", overwrite=True).table_rows == 4
+
+
+def test_resume_distrusts_a_record_from_before_a_stopped_replacement(spark):
+    st = TableStore.fresh(spark, "replaced")
+    load_tables(st, {"t": lambda: spark.range(5)})
+
+    def stops():
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        load_tables(st, {"t": stops}, overwrite=True)
+    load_tables(st, {"t": lambda: spark.range(8)}, resume=True)
+    assert st.rows("t") == 8
+
+
+def test_staff_files_of_one_folder_may_differ_in_columns(spark, scratch):
+    folder = scratch / "staff-mixed"
+    folder.mkdir()
+    # Made-up staff rows.
+    (folder / "A_Staff_1.txt").write_text("staffid\tpracid\n1\t10\n")
+    (folder / "B_Staff_2.txt").write_text("staffid\tjobcatid\tpracid\n2\t7\t10\n")
+    st = TableStore.fresh(spark, "staff")
+    merge_staff_files(spark, str(folder), st)
+    rows = st.read("staff").select("staffid", "pracid", "jobcatid").collect()
+    assert sorted(map(tuple, rows)) == [("1", "10", None), ("2", "10", "7")]
+
+
 def test_lookups_keep_text_byte_for_byte(spark):
     st = TableStore.fresh(spark, "lookups")
     ingest_jobs.ingest_lookups(spark, data_dir("sf0.001"), st)
