@@ -18,6 +18,9 @@ from ehrspark.llm.toxicity import toxicity, trained
 from ehrspark.llm.url_reputation import Rule, judged
 from ehrspark.llm.vector_search import top_products
 
+#: Words that mark addresses of advertising, gambling, pills, spam and pornography.
+SHADY_WORDS = "ads adserver adult bet bets betting casino casinos escort escorts gambling jackpot pills poker porn porno slots spam viagra xxx".split()
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their 4-word shingles."""
@@ -96,14 +99,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each web page, by rules on its url and by how much junk its host serves.
+    """Whether to keep each web page, by rules on its url and by how many bad pages its host serves.
 
-    A page counts as bad if more than one in ten of its words ends in a run of symbols.
+    A page counts as bad if its address, up to the query, holds one of ``SHADY_WORDS`` as a whole word, or if
+    more than one in ten of its words ends in a run of symbols. A single such address does not block a host.
     """
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     junk = F.regexp_count("html", F.lit(r"[%#$&*]{3}[\s<]")) > 0.1 * F.regexp_count("html", F.lit(r"\s"))
-    pages = pages.select("page_id", "url", junk.cast("int").alias("bad"))
+    shady = F.rlike("url", F.lit(rf"(?i)^[^?#]*[^a-z0-9?#]({'|'.join(SHADY_WORDS)})(?![a-z0-9])"))
+    pages = pages.select("page_id", "url", (F.coalesce(shady, F.lit(False)) | junk).cast("int").alias("bad"))
     return judged(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -54,13 +54,15 @@ def _named(level: str) -> Column:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host, n, mean, deviation`` of the share of bad pages, from ``outcomes (host, bad)`` with bad 0 or 1.
 
+    ``overall`` is the share among all pages, the same in every row.
+
     Hosts whose ``bad`` is null in every row have no outcomes and get the estimate of the levels above. Null
     hosts are left out.
     """
     counts = outcomes.where("host is not null").groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("k"))
     counts = counts.withColumns({level: _named(level) for level in LEVELS[:-1]})
     total = counts.agg(F.sum("n"), F.sum("k")).first()
-    above = F.lit(((total[1] or 0) + 0.5) / ((total[0] or 0) + 1))
+    above = overall = F.lit(((total[1] or 0) + 0.5) / ((total[0] or 0) + 1))
     estimates = counts.select(*LEVELS, "n", "k")
     for level in LEVELS:
         groups = counts.groupBy(level).agg(F.sum("n").alias("_n"), F.sum("k").alias("_k")) if level != "host" else counts.select("host", F.col("n").alias("_n"), F.col("k").alias("_k"))
@@ -70,7 +72,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         spread = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
         estimates = estimates.withColumns({"mean": a / (a + b), "deviation": spread}).drop("_above", "_n", "_k")
         above = F.col("mean")
-    return estimates.select("host", "n", "mean", "deviation")
+    return estimates.select("host", "n", "mean", "deviation", overall.alias("overall"))
 
 
 def _hold(groups: DataFrame) -> float:
@@ -81,15 +83,17 @@ def _hold(groups: DataFrame) -> float:
     return (1 - alike) / alike
 
 
-def judged(pages: DataFrame, rules: list[Rule], limit: float = 0.5, deviations: float = 1.64) -> DataFrame:
+def judged(pages: DataFrame, rules: list[Rule], limit: float = 0.5, deviations: float = 1.64, worse: float = 2.0) -> DataFrame:
     """``pages (url, bad, ...)`` with ``host, path, rule, verdict``; the columns are replaced where they exist.
 
-    Pages that a rule fits get its verdict. The others are blocked if their host's share of bad pages lies
-    above ``limit`` by ``deviations`` standard deviations, and else allowed. ``bad`` is a page's labelled
-    outcome, 0 or 1, or null where it has none. Null and malformed urls have an empty host, which has a
-    reputation like any other.
+    Pages that a rule fits get its verdict. The others are blocked if their host's share of bad pages lies by
+    ``deviations`` standard deviations above ``limit``, or above the share at which the odds of a bad page are
+    ``worse`` times those of all pages, and else allowed. So hosts that stand out are blocked where bad pages
+    are rare, too. ``bad`` is a page's labelled outcome, 0 or 1, or null where it has none. Null and malformed
+    urls have an empty host, which has a reputation like any other.
     """
     ruled = with_rule(with_address(pages), rules)
     hosts = host_reputation(ruled.select("host", "bad"))
-    hosts = hosts.select("host", F.when(F.col("mean") - deviations * F.col("deviation") > limit, "block").otherwise("allow").alias("_own"))
+    usual = worse * F.col("overall") / (1 + (worse - 1) * F.col("overall"))
+    hosts = hosts.select("host", F.when(F.col("mean") - deviations * F.col("deviation") > F.least(F.lit(limit), usual), "block").otherwise("allow").alias("_own"))
     return ruled.join(hosts, "host", "left").withColumn("verdict", F.coalesce("verdict", "_own")).drop("_own")

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from ehrspark.llm.chat import conversation_digests, escaped, formatted_turns, unescaped
+from ehrspark.llm.corpus_jobs import judged_pages
 from ehrspark.llm.token_ids import tokenizer_file
 from ehrspark.llm.url_reputation import Rule, host_reputation, judged
 from ehrspark.llm.vector_search import top_products
@@ -59,6 +60,24 @@ def test_rules_then_reputation(spark):
     assert got["x://evil.org/?q"].verdict == "block" and got["x://good.org#a"].verdict == "allow"
 
 
+def test_hosts_that_stand_out_are_blocked_where_bad_pages_are_rare(spark):
+    pages = [(f"http://h{h}.org/{k}", int(k < (40 if h == 0 else 3))) for h in range(20) for k in range(100)]
+    got = judged(spark.createDataFrame(pages, "url string, bad int"), [])
+    assert {r.host for r in got.where("verdict = 'block'").collect()} == {"h0.org"}
+
+
+def test_hosts_of_shady_addresses_are_blocked(spark, tmp_path):
+    """The addresses are made up."""
+    hosts = ["m.casino-win.example.com", "cheap-pills.example.com", "news.example.com", "betsy.example.com", "loads.example.com"]
+    pages = [(f"https://{host}/en/{k}?from=ads", "<p>plain words</p>") for host in hosts for k in range(20)]
+    pages += [("https://news.example.com/en/casino-opens", "<p>plain words</p>"), (None, None)]
+    table = [(k, *page) for k, page in enumerate(pages)]
+    spark.createDataFrame(table, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = judged_pages(spark, str(tmp_path))
+    assert {r.host for r in got.where("verdict = 'block'").collect()} == set(hosts[:2])
+    assert got.where("verdict = 'block'").count() == 40
+
+
 def test_small_hosts_lean_on_their_domain(spark):
     seen = [("a.bad.com", 1)] * 50 + [("b.bad.com", 1)] * 50 + [("c.bad.com", None)] + [("x.fine.com", 0)] * 90 + [("y.fine.com", 1)]
     mean = {r.host: r["mean"] for r in host_reputation(spark.createDataFrame(seen, "host string, bad int")).collect()}
