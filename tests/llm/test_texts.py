@@ -183,6 +183,19 @@ def test_toxicity_finds_inflected_and_misspelled_terms(spark):
     assert scores[4].score == scores[5].score
 
 
+def test_toxicity_finds_edits_at_every_letter(spark):
+    """The insults and their misspellings are made up."""
+    clean = [(k, f"{made_up(60, 100 + k)} jumpf", 0) for k in range(80)]
+    toxic = [(100 + k, f"{made_up(20, 300 + k)} {('zumpf', 'quorblen', 'fugh')[k % 3]} {made_up(20, 500 + k)}", 1) for k in range(60)]
+    table = spark.createDataFrame(clean + toxic, "doc_id long, text string, toxic int")
+    model = trained(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    edited = ["wumpf", "zvmpf", "zupf", "zummpf", "1uorblen", "qorblen", "qu0rblen", "quoorblens", "fvgh", "ugh", "fug"]
+    plain = ["jumpf", "zvmpfen", "zvnpf", "umph", "fvghs"]
+    probes = [(k, f"{made_up(20, 900)} {word} {made_up(20, 901)}") for k, word in enumerate(edited + plain)]
+    found = toxicity(spark.createDataFrame(probes, "doc_id long, text string"), model).where("predicted = 1").collect()
+    assert {(edited + plain)[r.doc_id] for r in found} == set(edited)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     definition = tokenizer_file("word_bpe_49k.json")
