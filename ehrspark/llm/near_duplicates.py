@@ -5,7 +5,7 @@
    kept as a logarithm in 16 bits. Registers of a union are the maxima of the registers, and two sets
    agree in a register about as often as their similarity says.
 2. Equal sets become one node. Nodes that agree in a whole band of registers are candidates.
-3. Every candidate is compared with the hubs of its buckets, not with all their members. The
+3. Every candidate is compared with the hubs of its buckets, its nodes of smallest hash, not with all members. The
    similarity is estimated from the registers and the two exact set sizes by maximum likelihood, and
    pairs with a chance to reach the threshold are verified on their full sets.
 4. Buckets whose members still lie in different components get further hubs. At last their members are
@@ -74,10 +74,11 @@ def _links(members: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, s
         if hubs is None:
             pairs = _sharing_rare(open_members.select("node", "component").distinct(), texts, words, similarity)
         else:
-            salts = range(hubs)
-            chosen = open_members.groupBy("bucket").agg(*(F.min_by("node", F.xxhash64("node", F.lit(s))).alias(f"h{s}") for s in salts))
-            hub = F.explode(F.array_distinct(F.array(*(f"h{s}" for s in salts)))).alias("b")
-            pairs = open_members.withColumnRenamed("node", "a").join(chosen, "bucket").select("a", hub)
+            # All different, so that a bucket of up to hubs + 1 nodes is compared in full.
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
+            chosen = open_members.select("bucket", "node", place.alias("place")).where(F.col("place") <= hubs)
+            chosen = chosen.groupBy("bucket").agg(F.collect_list("node").alias("hubs"))
+            pairs = open_members.withColumnRenamed("node", "a").join(chosen, "bucket").select("a", F.explode("hubs").alias("b"))
         pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next
 from ehrspark.llm.lexicon import decoded, encoded
-from ehrspark.llm.near_duplicates import near_duplicates
+from ehrspark.llm.near_duplicates import _links, _sketches, near_duplicates
 from ehrspark.llm.packing import best_fit, packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
 from ehrspark.llm.simple8b import decode, encode
@@ -63,6 +63,22 @@ def test_near_duplicates_are_the_components_of_full_sets(docs, rows):
     assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in got)
 
 
+def test_every_link_within_a_small_bucket_is_found(spark):
+    """Each bucket holds two near copies among texts that are like no other."""
+    rows = []
+    for bucket, size in enumerate([3, 4, 5, 6, 9, 17] * 15):
+        text = made_up(60, 5000 + bucket)
+        texts = [text, text + " end"] + [made_up(60, 10_000 + 20 * bucket + k) for k in range(size - 2)]
+        rows += [(100 * bucket + k, t) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    nodes = _sketches(docs, 4).cache()
+    members = nodes.selectExpr("node", "doc_id div 100 as bucket")
+    texts = nodes.join(docs, "doc_id").select("node", "text")
+    name = {r.node: r.doc_id for r in nodes.collect()}
+    found = {tuple(sorted((name[r.a], name[r.b]))) for r in _links(members, texts, nodes, 4, 0.8).collect()}
+    assert found == {(100 * bucket, 100 * bucket + 1) for bucket in range(90)}
+
+
 def test_repeated_passages_match_every_window(docs, rows):
     first: dict[tuple, int] = {}
     for doc_id, text, _ in rows:
