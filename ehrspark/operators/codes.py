@@ -81,30 +81,26 @@ def measurement_codes(code_list: DataFrame, list_name: str = "measurement") -> D
     )
 
 
-def exposure_products(code_list: DataFrame, list_name: str = "exposure", untagged: bool = False) -> DataFrame:
-    """Distinct ``(prodcodeid, substance)`` of the exposure list; ``untagged`` keeps products without a substance."""
-    products = (
+def exposure_products(code_list: DataFrame, list_name: str = "exposure") -> DataFrame:
+    """Distinct ``(prodcodeid, substance)`` of the exposure list; a product may have no substance."""
+    return (
         list_rows(code_list, list_name)
         .select(code_as_id("code").alias("prodcodeid"), F.col("category").alias("substance"))
         .where(F.col("prodcodeid").isNotNull())
         .distinct()
     )
-    return products if untagged else products.where(F.col("substance").isNotNull())
 
 
 def exposure_drugs(code_list: DataFrame, list_name: str = "exposure") -> DataFrame:
-    """Study drugs ``(class, substance, idate)``, one per substance; idate is the introduction date.
+    """Study drugs ``(class, substance, idate)``: one per distinct pair, NULLs counting as equal.
 
-    A row without a substance names no drug. When a substance's rows disagree
-    because some lack the class or date, the known class and the earliest
-    known date are used, so each substance is one drug.
+    A substance listed under two classes is a drug in each. ``idate`` is the
+    pair's earliest known introduction date.
     """
     return (
         list_rows(code_list, list_name)
-        .where(F.col("category").isNotNull())
-        .groupBy(F.col("category").alias("substance"))
-        .agg(F.min("subcategory").alias("class"), F.min(parse_date("ref_date")).alias("idate"))
-        .select("class", "substance", "idate")
+        .groupBy(F.col("subcategory").alias("class"), F.col("category").alias("substance"))
+        .agg(F.min(parse_date("ref_date")).alias("idate"))
     )
 
 

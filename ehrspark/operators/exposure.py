@@ -1,7 +1,7 @@
 """Drug exposure: tagged issues, first exposures, issue periods, drug eras and exposure cohorts.
 
 Issue-level work is reduced before it is shuffled: first exposures are partial
-minima per patient and substance, exposure cohorts pivot those minima per
+minima per patient and substance, exposure cohorts gather those minima per
 patient, and issue periods use one ordered window per patient, product and
 dosage. The streaming eras keep one row per group and issue day, a set
 bounded by the calendar.
@@ -24,8 +24,9 @@ MAX_GAP_MONTHS = 3
 def drug_exposures(drug_issues: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct issues of the listed products, tagged with their substance.
 
-    ``products`` has ``(prodcodeid, substance)``. Exact repeated issues collapse;
-    same-day issues that differ in any column stay separate.
+    ``products`` has ``(prodcodeid, substance)``; issues of a listed product
+    without a substance are kept with a NULL substance. Exact repeated issues
+    collapse; same-day issues that differ in any column stay separate.
     """
     return (
         drug_issues.select(*EXPOSURE_COLUMNS)
@@ -36,9 +37,12 @@ def drug_exposures(drug_issues: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def first_exposure(patients: DataFrame, exposures: DataFrame, none_label: str = "none") -> DataFrame:
-    """First dated issue and age at it per patient and substance; unexposed patients get ``none``."""
+    """First dated issue and age at it per patient and substance; unexposed patients get ``none``.
+
+    Issues of products without a substance say nothing about one and are left out.
+    """
     firsts = (
-        exposures.where(F.col("issuedate").isNotNull())
+        exposures.where(F.col("issuedate").isNotNull() & F.col("substance").isNotNull())
         .groupBy("patid", "substance")
         .agg(F.min("issuedate").alias("firstdate"))
     )
@@ -150,50 +154,47 @@ def drug_eras(
 def exposure_cohorts(patients: DataFrame, exposures: DataFrame, drugs: DataFrame, control: str = "Control") -> DataFrame:
     """Every patient for every study drug, labelled with the drug when exposed or ``Control``.
 
-    ``drugs`` has ``(class, substance, idate)``, one row per substance. Exposed
-    rows take the first dated issue of the substance and the patient's first
-    dated issue of any substance of the class. Control rows take the drug's
-    introduction date and the class's earliest introduction date, even when
-    the patient took another drug of the class.
+    ``drugs`` has ``(class, substance, idate)``, one row per pair of class and
+    substance. Exposed rows take the first dated issue of the substance and the
+    patient's first dated issue of any substance of the class. Control rows take
+    the drug's introduction date and the class's earliest introduction date, even
+    when the patient took another drug of the class. Drugs without a class form a
+    class of their own; a drug without a substance exposes nobody.
 
-    The study drugs become literal values of the plan: first issue dates are
-    pivoted into one column per drug with a partial aggregate keyed by
-    patient, and each patient row is exploded into one row per drug, so
-    there is no cross join and one shuffle per side.
+    First issue dates are reduced to one map per patient, and the study drugs
+    reach every patient row as one array value, a study list by nature. So each
+    side is shuffled once, on the patient, and nothing is cross joined.
     """
-    rows = drugs.select("class", "substance", "idate").collect()
-    if not rows:
-        empty = "patid bigint, class string, substance string, cohort string, substanceexposuredate date, classexposuredate date"
-        return patients.sparkSession.createDataFrame([], empty)
+    classes = drugs.groupBy("class").agg(
+        F.min("idate").alias("class_idate"), F.collect_set("substance").alias("members")
+    )
+    listed = (
+        drugs.alias("d")
+        .join(classes.alias("c"), F.col("d.class").eqNullSafe(F.col("c.class")))
+        .agg(F.collect_list(F.struct("d.class", "substance", "idate", "class_idate", "members")))
+    )
     firsts = (
-        exposures.where(F.col("issuedate").isNotNull())
+        exposures.where(F.col("issuedate").isNotNull() & F.col("substance").isNotNull())
+        .groupBy("patid", "substance")
+        .agg(F.min("issuedate").alias("first"))
         .groupBy("patid")
-        .agg(*[F.min(F.when(F.col("substance") == F.lit(r["substance"]), F.col("issuedate"))).alias(f"_s{i}") for i, r in enumerate(rows)])
+        .agg(F.map_from_entries(F.collect_list(F.struct("substance", "first"))).alias("firsts"))
     )
-    class_intro: dict[str | None, object] = {}
-    for r in rows:
-        if r["idate"] is not None:
-            current = class_intro.get(r["class"])
-            class_intro[r["class"]] = r["idate"] if current is None else min(current, r["idate"])
-    entries = []
-    for i, r in enumerate(rows):
-        members = [f"_s{j}" for j, other in enumerate(rows) if other["class"] == r["class"] and r["class"] is not None]
-        first_class = F.least(*[F.col(c) for c in members]) if len(members) > 1 else F.col(members[0] if members else f"_s{i}")
-        exposed = F.col(f"_s{i}").isNotNull()
-        entries.append(
-            F.struct(
-                F.lit(r["class"]).cast("string").alias("class"),
-                F.lit(r["substance"]).alias("substance"),
-                F.when(exposed, F.lit(r["substance"])).otherwise(F.lit(control)).alias("cohort"),
-                F.when(exposed, F.col(f"_s{i}")).otherwise(F.lit(r["idate"]).cast("date")).alias("substanceexposuredate"),
-                F.when(exposed, first_class).otherwise(F.lit(class_intro.get(r["class"])).cast("date")).alias("classexposuredate"),
-            )
-        )
+    own = F.try_element_at("firsts", F.col("d.substance"))
+    of_class = F.array_min(F.transform("d.members", lambda s: F.try_element_at(F.col("firsts"), s)))
+    exposed = own.isNotNull()
     return (
         patients.select("patid")
         .join(firsts, "patid", "left")
-        .select("patid", F.explode(F.array(*entries)).alias("d"))
-        .select("patid", "d.class", "d.substance", "d.cohort", "d.substanceexposuredate", "d.classexposuredate")
+        .select("patid", "firsts", F.explode(listed.scalar()).alias("d"))
+        .select(
+            "patid",
+            "d.class",
+            "d.substance",
+            F.when(exposed, F.col("d.substance")).otherwise(F.lit(control)).alias("cohort"),
+            F.when(exposed, own).otherwise(F.col("d.idate")).alias("substanceexposuredate"),
+            F.when(exposed, of_class).otherwise(F.col("d.class_idate")).alias("classexposuredate"),
+        )
     )
 
 
@@ -224,21 +225,20 @@ def exposure_summary(exposures: DataFrame) -> DataFrame:
 def approx_exposure_summary(exposures: DataFrame, relative_sd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Per substance: exact issue rows, estimated distinct patients and approximate median first date.
 
-    Sketch aggregates keep a fixed-size buffer per substance, so a substance
+    The issues are read once and reduced to one row per substance and patient.
+    Sketch aggregates then keep a fixed-size buffer per substance, so a substance
     with a large share of all issues costs no more memory than a rare one.
     """
-    per_substance = exposures.groupBy("substance").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.approx_count_distinct("patid", relative_sd).cast("double").alias("patients_est"),
-    )
-    firsts = (
-        exposures.where(F.col("issuedate").isNotNull())
-        .groupBy("substance", "patid")
-        .agg(F.min("issuedate").alias("first"))
+    return (
+        exposures.groupBy("substance", "patid")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("issuedate").alias("first"))
         .groupBy("substance")
-        .agg(F.date_from_unix_date(F.percentile_approx(F.unix_date("first"), 0.5, accuracy)).alias("median_first"))
+        .agg(
+            F.sum("n").alias("issues"),
+            F.approx_count_distinct("patid", relative_sd).cast("double").alias("patients_est"),
+            F.date_from_unix_date(F.percentile_approx(F.unix_date("first"), 0.5, accuracy)).alias("median_first"),
+        )
     )
-    return per_substance.join(firsts, "substance", "left").select("substance", "issues", "patients_est", "median_first")
 
 
 def exposure_cohort_sizes(cohorts: DataFrame, control: str = "Control") -> DataFrame:

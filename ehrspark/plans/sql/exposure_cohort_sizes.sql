@@ -1,7 +1,7 @@
 -- Distinct patients per drug class and cohort label, by substance and with substances collapsed to the class.
 WITH products AS (
     SELECT DISTINCT CASE WHEN CAST(TRY_CAST(code AS BIGINT) AS VARCHAR) = code THEN TRY_CAST(code AS BIGINT) END AS prodcodeid, category AS substance
-    FROM code_list WHERE list_name = 'exposure' AND category IS NOT NULL
+    FROM code_list WHERE list_name = 'exposure'
 ),
 ex AS (
     SELECT DISTINCT d.patid, d.prodcodeid, CASE WHEN regexp_full_match(trim(d.issuedate), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trim(d.issuedate), '%d/%m/%Y') AS DATE) END AS issuedate, d.dosageid, d.quantity,
@@ -9,8 +9,8 @@ ex AS (
     FROM drug_issue d JOIN products p ON p.prodcodeid = d.prodcodeid
 )
 , drugs AS (
-    SELECT min(subcategory) AS class, category AS substance, min(CASE WHEN regexp_full_match(trim(ref_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trim(ref_date), '%d/%m/%Y') AS DATE) END) AS idate
-    FROM code_list WHERE list_name = 'exposure' AND category IS NOT NULL GROUP BY category
+    SELECT subcategory AS class, category AS substance, min(CASE WHEN regexp_full_match(trim(ref_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trim(ref_date), '%d/%m/%Y') AS DATE) END) AS idate
+    FROM code_list WHERE list_name = 'exposure' GROUP BY 1, 2
 ),
 fs AS (SELECT patid, substance, min(issuedate) AS first_sub FROM ex WHERE issuedate IS NOT NULL GROUP BY 1, 2),
 fc AS (
@@ -25,9 +25,9 @@ cohorts AS (
            CASE WHEN fs.first_sub IS NOT NULL THEN fs.first_sub ELSE d.idate END AS substanceexposuredate,
            CASE WHEN fs.first_sub IS NOT NULL THEN fc.first_class ELSE ci.class_idate END AS classexposuredate
     FROM patient p CROSS JOIN drugs d
-    LEFT JOIN ci ON ci.class = d.class
+    LEFT JOIN ci ON ci.class IS NOT DISTINCT FROM d.class
     LEFT JOIN fs ON fs.patid = p.patid AND fs.substance = d.substance
-    LEFT JOIN fc ON fc.patid = p.patid AND fc.class = d.class
+    LEFT JOIN fc ON fc.patid = p.patid AND fc.class IS NOT DISTINCT FROM d.class
 )
 , by_class AS (
     SELECT patid, class,

@@ -60,7 +60,7 @@ def test_keys_are_unique(spark):
         "case_index": ["patid", "codetype"],
         "diagnosis_index": ["patid"],
         "first_exposure": ["patid", "substance"],
-        "exposure_cohorts": ["patid", "substance"],
+        "exposure_cohorts": ["patid", "class", "substance"],
         "observation_periods": ["person_id", "source"],
         "person": ["person_id"],
         "sampled_index_ages": ["patid", "codetype"],
