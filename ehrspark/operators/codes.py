@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ehrspark.functions.dates import parse_date
 from ehrspark.functions.keys import code_as_id
-from ehrspark.operators.dimensions import bounded_broadcast, checkpointed
+from ehrspark.operators.materialize import checkpointed
 
 
 def list_rows(code_list: DataFrame, list_name: str) -> DataFrame:
@@ -178,7 +178,7 @@ def code_patient_counts(observations: DataFrame, relative_sd: float = 0.01, exac
     )
     small = estimates.where(F.col("est") <= F.lit(exact_below)).select("medcodeid")
     exact = (
-        pairs.join(bounded_broadcast(small), "medcodeid", "left_semi")
+        pairs.join(small, "medcodeid", "left_semi")
         .distinct()
         .groupBy("medcodeid")
         .agg(F.count(F.lit(1)).alias("exact"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.functions.numbers import parse_number
-from ehrspark.operators.dimensions import bounded_broadcast
 
 
 def measurements(patients: DataFrame, observations: DataFrame, codes: DataFrame) -> DataFrame:
@@ -16,7 +15,7 @@ def measurements(patients: DataFrame, observations: DataFrame, codes: DataFrame)
     ``(patid, medcodeid, obsdate, number, category)`` first; the number is then
     blanked wherever a category is present, so identical rows can result.
     """
-    listed = bounded_broadcast(codes.select("medcodeid", "value_category").distinct())
+    listed = codes.select("medcodeid", "value_category").distinct()
     obs = (
         observations.select("patid", "medcodeid", "obsdate", parse_number("value").alias("number"))
         .where(F.col("obsdate").isNotNull())
@@ -60,7 +59,7 @@ def person(
     """
     diag = (
         observations.select("patid", "medcodeid", "obsdate")
-        .join(bounded_broadcast(diagnosis_codes.select("medcodeid").distinct()), "medcodeid", "inner")
+        .join(diagnosis_codes.select("medcodeid").distinct(), "medcodeid", "inner")
         .where(F.col("obsdate").isNotNull())
         .groupBy("patid")
         .agg(F.min("obsdate").alias("date_diag"))
@@ -115,7 +114,7 @@ def observation_periods(
         F.lit("OTHER").alias("source"),
     )
     routine = observations.select("patid", "medcodeid", "obsdate").join(
-        bounded_broadcast(measurement_codes.select("medcodeid").distinct()), "medcodeid", "left_semi"
+        measurement_codes.select("medcodeid").distinct(), "medcodeid", "left_semi"
     )
     parts = [
         registration,

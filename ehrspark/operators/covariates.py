@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ehrspark.functions.dates import year_diff
+from ehrspark.functions.dates import age_at, year_diff
 from ehrspark.functions.numbers import parse_number
-from ehrspark.operators.dimensions import bounded_broadcast
 
 COVARIATE_COLUMNS = ("patid", "medcodeid", "obsdate", "value", "minval", "maxval", "numunitid", "baseline")
 # Covariates summarised as means, and the one counted as records.
@@ -34,7 +33,7 @@ def covariate_observations(observations: DataFrame, codes: DataFrame) -> DataFra
             F.col("numrangehigh").alias("maxval"),
             "numunitid",
         )
-        .join(bounded_broadcast(codes.select("medcodeid", "baseline").distinct()), "medcodeid", "inner")
+        .join(codes.select("medcodeid", "baseline").distinct(), "medcodeid", "inner")
         .select(*COVARIATE_COLUMNS)
         .distinct()
     )
@@ -53,7 +52,7 @@ def plausible_values(covariates: DataFrame, limits: DataFrame) -> DataFrame:
     within = v.isNotNull() & (low.isNull() | (v >= low)) & (high.isNull() | (v <= high))
     return (
         covariates.withColumn("value_num", parse_number("value"))
-        .join(bounded_broadcast(limits.select("baseline", "low", "high")), "baseline", "left")
+        .join(limits.select("baseline", "low", "high"), "baseline", "left")
         .where(unchecked | within)
         .select(*COVARIATE_COLUMNS, "value_num")
     )
@@ -96,10 +95,50 @@ def covariate_counts(covariates: DataFrame, exposures: DataFrame, product_dictio
     cov = covariates.groupBy(F.col("baseline").alias("name")).agg(F.count(F.lit(1)).alias("row_count"))
     atc = (
         exposures.select("prodcodeid")
-        .join(bounded_broadcast(product_dictionary.select("prodcodeid", "atc")), "prodcodeid", "inner")
+        .join(product_dictionary.select("prodcodeid", "atc"), "prodcodeid", "inner")
         .groupBy(F.col("atc").alias("name"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     return cov.select(F.lit("covariate").alias("kind"), "name", "row_count").unionByName(
         atc.select(F.lit("atc").alias("kind"), "name", "row_count")
     )
+
+
+def baseline_comparison(
+    cohorts: DataFrame, baseline: DataFrame, measures: DataFrame, drugs: DataFrame, control: str = "Control"
+) -> DataFrame:
+    """Exposed and control patients of every study drug compared on age and each baseline measure.
+
+    ``measures`` are ``baseline_measures`` rows; ``cohorts`` are
+    ``exposure_cohorts`` rows. Per class, substance and measure: patients with a
+    value and their mean in both arms, and the standardised mean difference, the
+    difference of the means over the root of the mean of the sample variances. It
+    is NULL when an arm has fewer than two values or neither arm varies. Counts,
+    means and variances merge, so patients are reduced before they are shuffled.
+    """
+    named = [c for c in measures.columns if c != "patid"]
+    aged = baseline.where("basedate is not null").select("patid", age_at("basedate", "yob").alias("age"))
+    patients = aged.dropDuplicates(["patid"]).join(measures.dropDuplicates(["patid"]), "patid")
+    is_control = F.col("cohort") == control
+
+    def arm(measure: str, inside: Column, name: str) -> list[Column]:
+        value = F.when(inside, F.col(measure).cast("double"))
+        return [
+            F.count(value).alias(f"{name}_n"), F.avg(value).alias(f"{name}_mean"), F.var_samp(value).alias(f"{name}_var")
+        ]
+
+    summary = [F.struct(*arm(m, ~is_control, "exposed"), *arm(m, is_control, "control")).alias(m) for m in ("age", *named)]
+    compared = cohorts.select("patid", "class", "substance", "cohort").join(patients, "patid").groupBy("class", "substance").agg(*summary)
+    same = F.col("d.class").eqNullSafe(F.col("c.class")) & F.col("d.substance").eqNullSafe(F.col("c.substance"))
+    long = drugs.alias("d").join(compared.alias("c"), same, "left").select(
+        "d.class", "d.substance",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"c.{m}").alias("s")) for m in ("age", *named)])).alias("m"),
+    )
+    spread = F.sqrt((F.col("m.s.exposed_var") + F.col("m.s.control_var")) / 2)
+    enough = (F.col("m.s.exposed_n") > 1) & (F.col("m.s.control_n") > 1) & (spread > 0)
+    return long.select(
+        "class", "substance", "m.measure",
+        F.coalesce("m.s.exposed_n", F.lit(0)).alias("exposed_n"), "m.s.exposed_mean",
+        F.coalesce("m.s.control_n", F.lit(0)).alias("control_n"), "m.s.control_mean",
+        F.when(enough, (F.col("m.s.exposed_mean") - F.col("m.s.control_mean")) / spread).alias("smd"),
+    )

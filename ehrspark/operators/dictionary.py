@@ -1,8 +1,9 @@
-"""Drug dictionary lookups: products of a moiety and moiety-to-ATC pairs."""
+"""Drug dictionary lookups: products of a moiety, moiety-to-ATC pairs, and all products and packs of a release."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +36,33 @@ def moiety_atc(products: DataFrame, combination: str = " + ", unknown: str = "n/
         .select("moiety", F.col("atc").alias("atc_code"))
         .distinct()
     )
+
+
+def moiety_packs(release: DataFrame) -> DataFrame:
+    """Every moiety's generic and actual products and the packs of both, as one code list.
+
+    ``release`` has one row per dictionary record: ``code, entity, name`` and the
+    ids of its parents. A generic product takes part when its moiety has a name
+    and it has both a generic pack and an actual product with a pack of its own.
+    Listed are those products, their generic packs, their actual products that
+    have packs, and those packs: ``(vtmid, moiety, dmdtype, dmdcode, name)``.
+    """
+    def records(entity: str, parent: str) -> DataFrame:
+        return release.where(F.col("entity") == entity).select("code", "name", F.col(parent).alias("parent")).distinct()
+
+    moieties = release.where("entity = 'VTM' and name is not null").select(F.col("code").alias("vtmid"), F.col("name").alias("moiety")).distinct()
+    generic, actual = records("VMP", "vtmid"), records("AMP", "vpid")
+    generic_packs, actual_packs = records("VMPP", "vpid"), records("AMPP", "apid")
+    packed = actual.join(actual_packs.select(F.col("parent").alias("code")), "code", "left_semi")
+    for needed in (generic_packs, packed):
+        generic = generic.join(needed.select(F.col("parent").alias("code")), "code", "left_semi")
+    generic = generic.withColumnRenamed("parent", "vtmid").join(moieties, "vtmid").select("code", "name", "vtmid", "moiety")
+
+    def below(parents: DataFrame, children: DataFrame) -> DataFrame:
+        above = parents.select(F.col("code").alias("parent"), "vtmid", "moiety")
+        return children.join(above, "parent").select("code", "name", "vtmid", "moiety")
+
+    products = below(generic, packed)
+    listed = {"VPID": generic, "VPPID": below(generic, generic_packs), "APID": products, "APPID": below(products, actual_packs)}
+    rows = [df.select("vtmid", "moiety", F.lit(kind).alias("dmdtype"), F.col("code").alias("dmdcode"), "name") for kind, df in listed.items()]
+    return reduce(DataFrame.unionByName, rows)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.functions.dates import age_at, month_diff
-from ehrspark.operators.dimensions import bounded_broadcast
+from ehrspark.operators.intervals import merged, overlaps
 
 EXPOSURE_COLUMNS = ("patid", "prodcodeid", "issuedate", "dosageid", "quantity", "quantunitid", "duration")
 PERIOD_GROUP = ("patid", "prodcodeid", "dosageid")
@@ -30,7 +30,7 @@ def drug_exposures(drug_issues: DataFrame, products: DataFrame) -> DataFrame:
     """
     return (
         drug_issues.select(*EXPOSURE_COLUMNS)
-        .join(bounded_broadcast(products), "prodcodeid", "inner")
+        .join(products, "prodcodeid", "inner")
         .select(*EXPOSURE_COLUMNS, "substance")
         .distinct()
     )
@@ -128,8 +128,8 @@ def drug_eras(
     ``group_by_ids`` adds the product and dosage ids to the grouping. An era ends on its last issue; ``daily_dose`` is kept
     only when the unit is exactly ``dose_unit``.
     """
-    doses = bounded_broadcast(dosage_lookup.select("dosageid", "dosage_text", "daily_dose", "dose_unit"))
-    products = bounded_broadcast(product_dictionary.select("prodcodeid", "atc", "moiety", "termfromemis"))
+    doses = dosage_lookup.select("dosageid", "dosage_text", "daily_dose", "dose_unit")
+    products = product_dictionary.select("prodcodeid", "atc", "moiety", "termfromemis")
     keys = ["patid", "atc", "moiety", "termfromemis", "dosage_text", "daily_dose", "dose_unit", "period_group"]
     if group_by_ids:
         # Periods are numbered per product and dosage, so grouping by the ids keeps look-alikes apart.
@@ -151,6 +151,24 @@ def drug_eras(
     )
 
 
+def concurrent_exposure(eras: DataFrame) -> DataFrame:
+    """Patients, days and first day of each pair of drugs taken at the same time.
+
+    ``eras`` are ``drug_eras`` rows; those without a drug name are left out. A
+    day in several eras of one drug counts once. ``drug_a`` is the smaller name
+    by code point.
+    """
+    first, last = "drug_era_start_date", "drug_era_end_date"
+    covers = merged(eras.where("drug_name is not null"), ["patient_id", "drug_name"], first, last)
+    return (
+        overlaps(covers, "patient_id", "drug_name", first, last)
+        .groupBy("label_a", "label_b", "patient_id")
+        .agg(F.sum(F.datediff("last", "first") + 1).alias("days"), F.min("first").alias("first_day"))
+        .groupBy(F.col("label_a").alias("drug_a"), F.col("label_b").alias("drug_b"))
+        .agg(F.count("*").alias("patients"), F.sum("days").alias("days"), F.min("first_day").alias("first_day"))
+    )
+
+
 def exposure_cohorts(patients: DataFrame, exposures: DataFrame, drugs: DataFrame, control: str = "Control") -> DataFrame:
     """Every patient for every study drug, labelled with the drug when exposed or ``Control``.
 

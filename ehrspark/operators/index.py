@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.functions.dates import age_at
-from ehrspark.operators.dimensions import bounded_broadcast
 
 # Default study window of the exposure study.
 STUDY_START = dt.date(2000, 1, 1)
@@ -35,10 +34,10 @@ def first_event(date: str | Column, code: str | Column) -> Column:
 def coded_events(observations: DataFrame, codes: DataFrame) -> DataFrame:
     """Observations whose ``medcodeid`` is in ``codes``, with the code list's other columns.
 
-    The code list is broadcast after a size check, so the event table is
-    filtered where it is scanned and never shuffled for the lookup.
+    The code list is small enough for Spark to broadcast, so the event table is
+    filtered where it is scanned and not shuffled for the lookup.
     """
-    return observations.join(bounded_broadcast(codes), "medcodeid", "inner")
+    return observations.join(codes, "medcodeid", "inner")
 
 
 def case_index(

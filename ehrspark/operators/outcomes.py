@@ -4,7 +4,7 @@ Patterns are SQL LIKE texts such as ``I21%``. A pattern that is a plain prefix
 followed by ``%`` is matched with an equi-join on the diagnosis code's prefix
 of that length, so each event probes a hash table once per distinct prefix
 length instead of being compared with every pattern. Any other pattern falls
-back to a broadcast nested-loop ``LIKE`` over the (bounded) pattern list.
+back to comparing events with each of those patterns.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ehrspark.operators.dimensions import bounded_broadcast
 
 EVENT_COLUMNS = ("patid", "spno", "epikey", "epistart", "icd", "d_order")
 
@@ -32,23 +31,21 @@ def outcome_events(hospital: DataFrame, patterns: DataFrame, condition: Column |
     ``patterns`` has ``baitcode`` (distinct LIKE texts). Output: patid, spno,
     epikey, epistart, icd, d_order, matchcode (dotless icd), baitcode. A
     caller's ``condition`` over ``matchcode`` and ``baitcode`` replaces the
-    LIKE match; it is evaluated as a nested loop over the size-checked,
-    broadcast pattern list.
+    LIKE match; it is evaluated for every event and pattern.
     """
     events = hospital.select(*EVENT_COLUMNS, F.regexp_replace("icd", r"\.", "").alias("matchcode"))
     if condition is not None:
-        listed = bounded_broadcast(patterns.select("baitcode").distinct())
+        listed = patterns.select("baitcode").distinct()
         return events.join(listed, condition, "inner").select(*EVENT_COLUMNS, "matchcode", "baitcode")
     simple, other = _prefix_patterns(patterns.select("baitcode").distinct())
     lengths = sorted({r["plen"] for r in simple.select("plen").distinct().collect()})
     out_cols = [*EVENT_COLUMNS, "matchcode", "baitcode"]
-    matched = None
-    if lengths:
-        probes = events.select(
-            "*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("plen")
-        ).withColumn("prefix", F.expr("substring(matchcode, 1, plen)"))
-        probes = probes.where(F.length("matchcode") >= F.col("plen"))
-        matched = probes.join(bounded_broadcast(simple), ["plen", "prefix"], "inner").select(*out_cols)
-    others = bounded_broadcast(other)
-    like = events.join(others, F.expr("matchcode LIKE baitcode"), "inner").select(*out_cols)
-    return like if matched is None else matched.unionByName(like)
+    probes = (
+        events.select("*", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("plen"))
+        .where(F.length("matchcode") >= F.col("plen"))
+        .withColumn("prefix", F.expr("substring(matchcode, 1, plen)"))
+    )
+    matched = probes.join(simple, ["plen", "prefix"], "inner").select(*out_cols)
+    if other.isEmpty():
+        return matched
+    return matched.unionByName(events.join(other, F.expr("matchcode LIKE baitcode"), "inner").select(*out_cols))

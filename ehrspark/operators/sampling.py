@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.functions.keys import draw_key
-from ehrspark.operators.dimensions import checkpointed
+from ehrspark.operators.materialize import checkpointed
 
 # Draw keys are 60-bit; the top bits select one of 2**BUCKET_BITS buckets.
 KEY_BITS = 60

@@ -26,7 +26,7 @@ from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import quality as quality_ops
 from ehrspark.operators import sampling as sampling_ops
 from ehrspark.operators import summaries as summary_ops
-from ehrspark.operators.dimensions import bounded_broadcast, checkpointed
+from ehrspark.operators.materialize import checkpointed
 from ehrspark.sources import ingest
 from ehrspark.sources.export import export_delimited as export_delimited_file
 from ehrspark.sources.export import read_delimited
@@ -393,7 +393,7 @@ def _matching_sets(ex: Extract, condition: str = MATCH_CONDITION) -> tuple[DataF
     eligible = sampling_ops.eligible_patients(ex.raw("patient"), ex.practices, ex.linkage, ingest.LINKAGE_FLAGS)
     codes = code_ops.cohort_codes(ex.code_list, [condition]).select("medcodeid")
     case_ids = ex.observations.select("patid", "medcodeid").join(
-        bounded_broadcast(codes), "medcodeid", "left_semi"
+        codes, "medcodeid", "left_semi"
     ).select("patid")
     return sampling_ops.split_cases(eligible, case_ids)
 
