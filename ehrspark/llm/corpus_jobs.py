@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ehrspark.llm.chat import conversation_digests, formatted_turns
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next, written
 from ehrspark.llm.lexicon import encoded
+from ehrspark.llm.merkle import checked, manifest, row_digest
 from ehrspark.llm.near_duplicates import near_duplicates
 from ehrspark.llm.packing import packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
@@ -116,3 +117,21 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Counts and digests of conversations, read back from their formatted token sequences."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     return conversation_digests(stored(formatted_turns(turns, tokenizer), "chat"), tokenizer)
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest by language, and whether its text as presented is the original.
+
+    Where 3 divides the checksum of the doc_id, the text is presented with A to Z in lower case.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select(
+        F.col("lang").alias("tree"),
+        F.col("doc_id").alias("key"),
+        row_digest(*fields, "text").alias("digest"),
+        F.when(altered, row_digest(*fields, lower)).alias("presented"),
+    )
+    return checked(manifest(leaves)).withColumnRenamed("key", "doc_id")
