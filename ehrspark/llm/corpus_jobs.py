@@ -9,6 +9,7 @@ from ehrspark.llm.chat import conversation_digests, formatted_turns
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next, written
 from ehrspark.llm.lexicon import encoded
 from ehrspark.llm.merkle import checked, manifest, row_digest
+from ehrspark.llm.mixing import mixed, word_count
 from ehrspark.llm.near_duplicates import near_duplicates
 from ehrspark.llm.packing import packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
@@ -135,3 +136,9 @@ def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(altered, row_digest(*fields, lower)).alias("presented"),
     )
     return checked(manifest(leaves)).withColumnRenamed("key", "doc_id")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources, weighed 5, 2 and 1 in turn."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mixed(docs.select("doc_id", "source", word_count("text").alias("size")), weights=(5, 2, 1), most_passes=3, seed=20240601)
