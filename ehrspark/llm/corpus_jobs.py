@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrspark.llm.chat import conversation_digests, formatted_turns
+from ehrspark.llm.collocations import collocations
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next, written
 from ehrspark.llm.lexicon import encoded
 from ehrspark.llm.merkle import checked, manifest, row_digest
@@ -142,3 +143,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of all sources, weighed 5, 2 and 1 in turn."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return mixed(docs.select("doc_id", "source", word_count("text").alias("size")), weights=(5, 2, 1), most_passes=3, seed=20240601)
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
