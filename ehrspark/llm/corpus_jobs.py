@@ -96,7 +96,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     vectors = vectors.where(finite).select("vec_id", whole.alias("vector"))
     return top_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 

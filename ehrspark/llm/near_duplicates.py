@@ -28,7 +28,7 @@ from ehrspark.llm.storage import discard, stored
 from ehrspark.llm.word_hashes import mixed, shingle_keys, text_slices, words_of
 
 REGISTERS, BAND, RATE, LOG_BASE, TOP = 128, 5, 20.0, np.log(1.001), 65535
-HUBS = (1, 4, 16)
+HUBS = (1, 4)
 _gaps = np.arange(REGISTERS + 1) / np.maximum(REGISTERS - np.arange(REGISTERS + 1), 1e-300)
 _STEPS = np.log1p(_gaps) / RATE
 _STEPS[-1] = np.inf
@@ -36,7 +36,7 @@ _LOW54 = np.uint64((1 << 54) - 1)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs (doc_id, text)``.
+    """``doc_id, n_shingles, component_id, kept, text_hash, stands`` for every row of ``docs (doc_id, text)``.
 
     Two documents are linked if their sets of ``words``-word shingles, with A to Z in lower case, have
     a Jaccard similarity of at least ``similarity``. ``component_id`` is the smallest doc_id that links
@@ -45,6 +45,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     A text with fewer words than a shingle is one shingle; null and blank texts have none and link to
     nothing, not even to each other. Repeated rows each get a row. A null doc_id takes part and gets
     its group's component, or null, and is never kept. Other columns of ``docs`` are not read.
+
+    Rows with different texts may share a doc_id. ``stands`` marks the one text, by its ``text_hash``, that stands
+    for its group: that of the smallest doc_id, then of the smallest hash. It is true for texts without words.
     """
     sketches = stored(_sketches(docs, words), "sketches")
     nodes = sketches.where("node is not null")
@@ -56,13 +59,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     links = _links(members, texts, nodes.join(texts, "node", "left_semi"), words, similarity)
     groups = connected_components(links)
     labelled = sketches.drop("registers", "bands").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(order).alias("first"))
     discard(members, texts)
     return labelled.join(smallest, "component", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(False)).alias("kept"),
+        "text_hash",
+        (F.col("first").isNull() | order.eqNullSafe(F.col("first"))).alias("stands"),
     )
 
 
@@ -145,15 +151,17 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(at, len(texts)),
+                        batch.column(2).slice(at, len(texts)),
                         pa.array(sizes, pa.int64()),
                         pa.array(node, pa.int64(), mask=sizes == 0),
                         pa.array([r.tobytes() for r in registers], pa.binary()),
                         pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1], bands.view(np.int64).ravel()),
                     ],
-                    ["doc_id", "n_shingles", "node", "registers", "bands"],
+                    ["doc_id", "text_hash", "n_shingles", "node", "registers", "bands"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(part, "doc_id long, n_shingles long, node long, registers binary, bands array<long>")
+    named = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    return named.mapInArrow(part, "doc_id long, text_hash long, n_shingles long, node long, registers binary, bands array<long>")
 
 
 def _identities(keys: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ A folder holds Parquet files, so any store that Spark reaches will do and lost t
 parts. Each row is a frame of consecutive whole documents:
 
 - ``shard``, ``frame``: their order, which is the documents' order;
+- ``before``: how many tokens the shard holds before the frame;
 - ``doc_ids``, ``lengths``: id and number of tokens of each document in the frame;
 - ``words``: the tokens of all of them as little-endian 64-bit Simple-8b words;
 - ``blocks``: where in ``words`` each block of 1,024 tokens begins.
@@ -23,7 +24,7 @@ from ehrspark.llm import simple8b
 from ehrspark.llm.token_ids import TextEncoder
 from ehrspark.llm.word_hashes import text_slices
 
-FRAME = "shard int, frame int, doc_ids array<long>, lengths array<long>, words binary, blocks array<long>"
+FRAME = "shard int, frame int, before long, doc_ids array<long>, lengths array<long>, words binary, blocks array<long>"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -34,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, frame = TextEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, frame, before = TextEncoder.of(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 ids, bounds = encoder.encode(texts)
@@ -43,14 +44,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                     [
                         pa.array([shard], pa.int32()),
                         pa.array([frame], pa.int32()),
+                        pa.array([before], pa.int64()),
                         _listed(batch.column(0).slice(at, len(texts))),
                         _listed(pa.array(np.diff(bounds) + 1)),
                         pa.array([words.astype("<u8").tobytes()], pa.binary()),
                         _listed(pa.array(blocks)),
                     ],
-                    ["shard", "frame", "doc_ids", "lengths", "words", "blocks"],
+                    ["shard", "frame", "before", "doc_ids", "lengths", "words", "blocks"],
                 )
-                frame += 1
+                frame, before = frame + 1, before + len(ids) + len(texts)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(part, FRAME).write.parquet(path)
@@ -66,11 +68,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     frames = spark.read.schema(FRAME).parquet(path)
-    sizes = frames.select("shard", "frame", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))
-    first = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("_shard"))
-    within = F.sum("n").over(Window.partitionBy("shard").orderBy("frame")) - F.col("n")
-    starts = sizes.withColumn("_frame", within).join(first, "shard").select("shard", "frame", (F.col("_shard") + F.col("_frame")).alias("start"))
+    ends = F.col("before") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
+    shards = frames.groupBy("shard").agg(F.max(ends).alias("n"))
+    first = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("first"))
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,5 +83,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [doc_ids, pa.array(batch.column(3)[k].as_py() + ends - lengths), pa.array(lengths), binary.cast(pa.binary())], ["doc_id", "start", "n_tokens", "ids"]
                 )
 
-    placed = frames.join(F.broadcast(starts), ["shard", "frame"]).select("doc_ids", "lengths", "words", "start")
+    # One row for each task that wrote the files.
+    placed = frames.join(F.broadcast(first), "shard").select("doc_ids", "lengths", "words", (F.col("first") + F.col("before")).alias("start"))
     return placed.mapInArrow(part, "doc_id long, start long, n_tokens long, ids binary")

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from ehrspark.llm.storage import stored
 
 BLOCK_ROWS, QUERY_ROWS, MARGIN = 8192, 256, 64
-BLOCK = "vec_ids array<long>, vectors array<int>"
+BLOCK = "vec_ids array<long>, vectors array<long>"
 
 
 def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors with the largest inner product for each query.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers below 2^24 in size, all of one length.
+    Both tables have ``vec_id`` and ``vector``, an array of integers below 2^63 in size, all of one length.
     Ties go to the smaller vec_id. A vector with the query's own id is no candidate. Null vectors, vectors
-    with null components and rows without an id take no part. Repeated rows are separate candidates.
+    with null components and rows without an id take no part. Repeated rows are separate candidates. A score
+    beyond 64 bits is given as the largest or smallest number of 64 bits.
     """
     index = stored(_blocks(vectors, BLOCK_ROWS), "vector-index")
     asked = stored(_blocks(queries.dropDuplicates(["vec_id"]), QUERY_ROWS), "vector-queries").toDF("query_ids", "query_vectors")
@@ -60,7 +61,7 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
             yield block()
 
     whole = vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
-    return whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<int>")).mapInArrow(part, BLOCK)
+    return whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).mapInArrow(part, BLOCK)
 
 
 class ImpactIndex:
@@ -84,6 +85,8 @@ class ImpactIndex:
         steps = sorted(((-int(weight[j]) * top, j, s) for j, found in enumerate(self.segments) for s, (top, _, _) in enumerate(found)))
         sums = np.zeros(len(self.ids), np.int64)
         left = sum(int(weight[j]) * found[0][0] for j, found in enumerate(self.segments))
+        if left >= 1 << 62:
+            return self._widest(own, query, k)
         start, check = left, left // 2
         other = self.ids != own
         members = np.flatnonzero(other)
@@ -107,6 +110,12 @@ class ImpactIndex:
         first = np.lexsort((self.ids[members], -scores))[:k]
         return self.ids[members[first]], scores[first]
 
+    def _widest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best by scores that may not fit 64 bits."""
+        scores = self.vectors.astype(object) @ query.astype(object)
+        first = sorted(np.flatnonzero(self.ids != own), key=lambda i: (-scores[i], self.ids[i]))[:k]
+        return self.ids[first], np.array([min(max(scores[i], -(1 << 63)), (1 << 63) - 1) for i in first], np.int64)
+
 
 def _search(k: int):
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ about eight bytes of memory per word and no more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+#: Longer words get a cryptographic hash: sums of powers cannot tell some of them apart.
+LONG_WORD = 256
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1024
 
@@ -102,23 +105,18 @@ def spans_hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case
         to = max(at + 1, int(np.searchsorted(end, start[at] + PIECE_BYTES, "right")))
         low, high = int(start[at]), int(end[to - 1])
         if high - low >= len(_UP):
-            hashes[at] = _long_word(table[data[low:high]])
+            hashes[at:to] = 0
         else:
             sums = np.zeros(high - low + 1, np.uint64)
             np.cumsum(table[data[low:high]] * _UP[: high - low], out=sums[1:])
             s, e = start[at:to] - low, end[at:to] - low
             hashes[at:to] = (sums[e] - sums[s]) * _DOWN[s]
         at = to
-    return mixed(hashes)
-
-
-def _long_word(values: np.ndarray) -> np.uint64:
-    total, scale, step = 0, 1, pow(_BASE, PIECE_BYTES, 1 << 64)
-    for at in range(0, len(values), PIECE_BYTES):
-        part = values[at : at + PIECE_BYTES]
-        total += int((part * _UP[: len(part)]).sum(dtype=np.uint64)) * scale
-        scale = scale * step % (1 << 64)
-    return np.uint64(total % (1 << 64))
+    hashes = mixed(hashes)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        word = data[start[i] : end[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if fold_case else word, digest_size=8).digest(), "little")
+    return hashes
 
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import pytest
 
 from ehrspark.llm.chat import conversation_digests, escaped, formatted_turns, unescaped
-from ehrspark.llm.corpus_jobs import judged_pages
+from ehrspark.llm.corpus_jobs import judged_pages, nearest_vectors
 from ehrspark.llm.token_ids import tokenizer_file
 from ehrspark.llm.url_reputation import Rule, host_reputation, judged
 from ehrspark.llm.vector_search import top_products
@@ -30,6 +31,18 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(table.limit(0), table, k=5).count() == 0
 
 
+def test_nearest_vectors_take_whole_numbers_of_any_size(spark, tmp_path):
+    nan, most = float("nan"), 2.0**21
+    rows = [(100, [-0.0001, 1.0]), (1, [3_000_000.0, 0.0]), (2, [0.5, 0.5]), (3, [0.5, 0.5]), (4, [nan, 9.0]), (5, [None, 9.0]), (6, None), (200, [most, most]), (7, [0.0, most])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_vectors(spark, str(tmp_path)).collect()}
+    whole = {k: [math.floor(1024 * x) for x in v] for k, v in rows if k not in (4, 5, 6)}
+    for own in (100, 200):
+        scores = sorted((-sum(a * b for a, b in zip(whole[own], v)), k) for k, v in whole.items() if k != own)
+        want = {(own, rank): (k, -score) for rank, (score, k) in enumerate(scores, 1)}
+        assert {k: v for k, v in got.items() if k[0] == own} == want
+
+
 @pytest.mark.parametrize("text", ["", "\\", r"\### a </turn>", "####", "\\\\###</turn>\\", "a ### b"])
 def test_escapes_can_be_undone(text):
     assert unescaped(escaped(text)) == text

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,6 +20,7 @@ from ehrspark.llm.storage import new_path
 from ehrspark.llm.token_files import read_token_files, write_token_files
 from ehrspark.llm.token_ids import tokenizer_file
 from ehrspark.llm.toxicity import toxicity, trained
+from ehrspark.llm.word_hashes import words_of
 
 SCHEMA = "doc_id long, text string, kept string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -222,3 +224,11 @@ def test_empty_tables(spark):
     assert with_next(none.select("doc_id", "text"), ["text"]).count() == 0
     model = trained(none, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity(none, model).count() == 0
+
+
+def test_long_words_of_equal_letters_in_another_order_differ():
+    """Sums of powers give a word of 2,048 letters and the one with both letters exchanged the same hash."""
+    word = "".join("ab"[bin(k).count("1") % 2] for k in range(2048))
+    exchanged = word.translate(str.maketrans("ab", "ba"))
+    hashes = words_of(pa.array([f"{word} {exchanged} {word.upper()}"], pa.large_string()), fold_case=True).hashes
+    assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
