@@ -6,7 +6,7 @@ takes all rows that the one before kept. All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrspark.llm.near_duplicates import near_duplicates
@@ -26,12 +26,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest doc_id of each group of near duplicates.
 
-    Rows that share a doc_id count as one document, and one of them stays. Rows without a doc_id stay.
+    Rows that share a doc_id go only if their texts are near duplicates, too; of rows alike in doc_id and text one
+    stays. Documents without words are like no other and stay.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    again = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    named = docs.join(kept, "doc_id").withColumn("_again", again).where("_again = 1")
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    found = near_duplicates(docs).where("stands").groupBy("doc_id", "text_hash", "n_shingles").agg(F.count("*").alias("copies"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
+    repeated = F.expr("f.copies > 1 and f.n_shingles > 0")
+    kept = docs.alias("d").join(found.alias("f"), same)
+    return kept.where(~repeated).select("d.*").unionByName(kept.where(repeated).select("d.*").dropDuplicates(["doc_id", "text"]))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
