@@ -30,7 +30,7 @@ from ehrspark.llm.word_hashes import Words, mixed, text_slices, words_of
 
 UNKNOWN_LANG = "und"
 #: Phrases of a trie, on average; it takes about 100 bytes for each.
-TRIE_PHRASES = 1 << 19
+TRIE_PHRASES = 400_000
 #: Buckets are 32-bit hashes. Which are frequent is kept by their upper bits, in 16 MB whatever the input.
 FILTER_BITS = 27
 _FREE, _SPACE, _STOP = 255, 32, 10
@@ -238,7 +238,7 @@ def _bases(parent: np.ndarray, byte: np.ndarray, nodes: int, roots: int) -> tupl
     Nodes with many children choose first. Those of about as many draw places at once, and the ones
     whose places are all free keep them.
     """
-    size = roots + nodes * 3 // 2 + 1024
+    size = roots + nodes * 5 // 4 + 1024
     pick, free, unused = np.random.default_rng(0), np.ones(size, bool), np.ones(size, bool)
     free[:roots], base = False, np.zeros(nodes, np.int64)
     unused[0] = False
