@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from ehrspark.functions.dates import parse_date
 from ehrspark.operators import codes as code_ops
 from ehrspark.operators import common_model as cdm_ops
 from ehrspark.operators import covariates as covariate_ops
@@ -28,8 +29,7 @@ from ehrspark.operators import sampling as sampling_ops
 from ehrspark.operators import summaries as summary_ops
 from ehrspark.operators.materialize import checkpointed
 from ehrspark.sources import ingest
-from ehrspark.sources.export import export_delimited as export_delimited_file
-from ehrspark.sources.export import read_delimited
+from ehrspark.sources.export import export_stored, read_delimited
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore
 
@@ -101,9 +101,10 @@ def index_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_ops.index_year_counts(baseline_dates(spark, data_dir))
 
 
-def reconcile_index_dates(spark: SparkSession, data_dir: str, expected: DataFrame) -> DataFrame:
-    """Listed patients whose computed first-diagnosis date is missing or differs from ``expected``."""
-    return index_ops.reconcile_index_dates(diagnosis_index(spark, data_dir), expected)
+def reconcile_index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients of the supplied index-date list whose computed first diagnosis is missing or on another date."""
+    listed = Extract(spark, data_dir).raw("expected_index").select("patid", parse_date("indexdate").alias("indexdate"))
+    return index_ops.reconcile_index_dates(diagnosis_index(spark, data_dir), listed)
 
 
 # --- code lists and dictionaries ---------------------------------------------------------
@@ -533,8 +534,8 @@ def enrichment_patients(spark: SparkSession, data_dir: str, store: TableStore |
         _members(ex), ex.observations, code_ops.symptom_codes(ex.code_list), _code_annotation(ex), distinct_patients=True
     )
     st = _store(spark, store, "casecontrol")
-    st.write(report, "enrichment_patients")
-    export_delimited_file(st.read("enrichment_patients"), st.export_path("enrichment_patients"), ",", single_file=True)
+    stored = st.write(report, "enrichment_patients")
+    export_stored(st, st.read("enrichment_patients"), "enrichment_patients", stored, single_file=True)
     return st.read("enrichment_patients")
 
 
@@ -599,14 +600,11 @@ def export_delimited(spark: SparkSession, data_dir: str, store: TableStore | Non
     events = enrich_ops.member_events(members, ex.observations, code_ops.symptom_codes(ex.code_list))
     tests = enrich_ops.g_test(enrich_ops.count_by_arm(events, "medcodeid", True), enrich_ops.arm_totals(members))
     enriched = enrich_ops.significant(tests).select("study", "medcodeid", *enrich_ops.RESULT_COLUMNS)
-    st.write(enriched, "enriched_codes")
-    csv_path = export_delimited_file(st.read("enriched_codes"), st.export_path("enriched_codes"), ",", single_file=True)
+    stored = st.write(enriched, "enriched_codes")
+    csv_path = export_stored(st, st.read("enriched_codes"), "enriched_codes", stored, single_file=True)
     cohorts = sampling_ops.study_cohorts(ex.patients, _cases(ex), _condition_types(ex), seed, DONOR_STUDY, DONORS)
-    st.write(cohorts.where(F.col("cohort") != "drop"), "study_patients")
-    tsv_path = st.export_path("study_patients")
-    st.read("study_patients").write.mode("errorifexists").partitionBy("study").option("sep", "\t").option(
-        "header", True
-    ).csv(tsv_path)
+    stored = st.write(cohorts.where(F.col("cohort") != "drop"), "study_patients")
+    tsv_path = export_stored(st, st.read("study_patients"), "study_patients", stored, sep="\t", by="study")
     csv_rows = read_delimited(spark, csv_path, ",").select(F.lit("enriched_codes").alias("export"), F.lit(None).cast("string").alias("study"))
     tsv_rows = read_delimited(spark, tsv_path, "\t").select(F.lit("study_patients").alias("export"), "study")
     return csv_rows.unionByName(tsv_rows).groupBy("export", "study").agg(F.count(F.lit(1)).alias("rows"))

@@ -20,7 +20,7 @@ from ehrspark.operators import outcomes as outcome_ops
 from ehrspark.operators import sampling as sampling_ops
 from ehrspark.plans import jobs
 from ehrspark.sources import ingest
-from ehrspark.sources.export import export_delimited
+from ehrspark.sources.export import export_stored
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.store import TableStore, WriteResult, report
 
@@ -137,10 +137,8 @@ def case_control_study(
             distinct_patients=True,
         ),
     )
-    if steps.results[-1].action != "skipped":
-        export_delimited(enriched, st.export_path("enrichment"), ",", single_file=True)
-        lists = cohorts.where(F.col("cohort") != "drop").select("study", "patid", "cohort")
-        lists.write.mode("errorifexists").partitionBy("study").option("sep", "\t").option("header", True).csv(
-            st.export_path("study_patients")
-        )
+    stored = {r.table: r for r in steps.results}
+    export_stored(st, enriched, "enrichment", stored["enrichment"], single_file=True)
+    lists = cohorts.where(F.col("cohort") != "drop").select("study", "patid", "cohort")
+    export_stored(st, lists, "study_patients", stored["study_cohorts"], sep="\t", by="study")
     return steps.report()

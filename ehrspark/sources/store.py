@@ -145,6 +145,35 @@ class TableStore:
             out = out.option("path", self._new_folder(table))
         out.saveAsTable(self.qualified(table))
 
+    def append_once(self, df: DataFrame, table: str, commit: str) -> None:
+        """Add ``df``'s rows to ``table`` (created when absent) exactly once, however often ``commit`` is repeated.
+
+        The rows are first written to a folder named after ``commit`` beside the tables, then their files are moved
+        into the table one by one. A repetition finds what the stopped call had finished: complete files are moved
+        on, and files already moved are gone from the folder. Batch writes may fill the same table. A bucketed
+        table takes no such files.
+        """
+        if not self.exists(table):
+            self.write(df.limit(0), table)
+        about = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()}
+        if "Num Buckets" in about:
+            raise ValueError(f"{table} is bucketed; append to it with write")
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        waiting, target = f"{self.location()}/commits/{_check_name(table)}/{commit}", about["Location"].rstrip("/")
+        files = hadoop.Path(waiting).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+        def inside(folder: str) -> list[str]:
+            path = hadoop.Path(folder)
+            return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+
+        complete = [name for name in inside(waiting) if "_SUCCESS" in inside(f"{waiting}/{name}")]
+        if not complete:
+            complete = [uuid.uuid4().hex]
+            df.write.parquet(f"{waiting}/{complete[0]}")
+        for name in inside(f"{waiting}/{complete[0]}"):
+            if name.startswith("part-") and not files.rename(hadoop.Path(f"{waiting}/{complete[0]}/{name}"), hadoop.Path(f"{target}/{name}")):
+                raise OSError(f"could not move {name} into {table}")
+
     def drop(self, table: str) -> None:
         """Drop a table this store holds."""
         for name in (table + NEXT, table):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ehrspark.sources.files import existing_paths, input_files, named_paths
 from ehrspark.sources.store import TableStore, WriteResult, report
@@ -28,11 +29,33 @@ VERSION_PATTERN = re.compile(r"^f_vtm2_(.+)\.xml$")
 def read_xml_records(spark: SparkSession, paths: str | list[str], row_tag: str) -> DataFrame:
     """One row per ``row_tag`` element at any depth, one text column per child tag.
 
-    A child absent from an element is NULL. Nothing is inferred: values stay
-    text, and nested children keep their structure as a struct.
+    A child absent from an element is NULL. A child with children of its own
+    gives all text below it, and the texts of a repeated child stand on lines of
+    their own. Attributes are left out. The files are read once for the names of
+    the children; a child that only sometimes has children keeps its markup.
     """
-    reader = spark.read.format("xml").option("rowTag", row_tag).option("inferSchema", False)
-    return reader.load([paths] if isinstance(paths, str) else list(paths))
+    options = {"rowTag": row_tag, "inferSchema": False, "excludeAttribute": True, "ignoreSurroundingSpaces": False}
+    reader = spark.read.format("xml").options(**options)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    children = reader.load(paths).schema
+    texts = T.StructType([T.StructField(c.name, T.ArrayType(T.StringType())) for c in children])
+    return reader.schema(texts).load(paths).select(*[_joined_text(c).alias(c.name) for c in children])
+
+
+def _joined_text(child: T.StructField) -> Column:
+    """The texts of a child, without the tags of the elements below it."""
+    below = sorted({re.escape(name) for name in _names(child.dataType)})
+    texts = F.col(f"`{child.name}`")
+    if below:
+        texts = F.transform(texts, lambda t: F.regexp_replace(t, F.lit(rf"</?({'|'.join(below)})(\s[^<>]*)?/?>"), F.lit("")))
+    return F.array_join(texts, "\n")
+
+
+def _names(kind: T.DataType) -> list[str]:
+    """Tags of all elements below one of this type."""
+    if isinstance(kind, T.ArrayType):
+        return _names(kind.elementType)
+    return [n for f in kind for n in (f.name, *_names(f.dataType))] if isinstance(kind, T.StructType) else []
 
 
 def read_release_entity(spark: SparkSession, path: str, pattern: str, row_tag: str) -> DataFrame | None:

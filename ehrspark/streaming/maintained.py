@@ -4,8 +4,8 @@ Each stream reads a folder of delivery files with a fixed schema and keeps its
 progress in a checkpoint folder, so a stopped stream resumes with the files it
 has not processed. Sinks are exactly-once or idempotent:
 
-* observation ingest appends through the file sink, which commits each
-  micro-batch once;
+* observation ingest names each micro-batch, and the table takes a name once,
+  so streams and batch loads fill one table;
 * practice merge appends only rows not yet stored, so a replayed micro-batch
   adds nothing;
 * first diagnoses keep per-delivery minima as state - minima combine, so
@@ -18,6 +18,7 @@ has not processed. Sinks are exactly-once or idempotent:
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,17 @@ def _until_caught_up(writer, checkpoint: str) -> StreamingQuery:
 
 
 def ingest_observation_stream(deliveries: DataFrame, store: TableStore, checkpoint: str, table: str = "observations") -> StreamingQuery:
-    """Append typed observations of each delivery to ``table`` exactly once; runs until caught up."""
-    typed = ingest.typed_observations(deliveries)
-    return _until_caught_up(typed.writeStream.format("parquet"), checkpoint).toTable(store.qualified(table))
+    """Append typed observations of each delivery to ``table`` exactly once; runs until caught up.
+
+    Rows that batch loads or other streams stored in ``table`` stay. ``checkpoint`` names the stream: keep it the
+    same when a stream is started again.
+    """
+    stream = sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.bound_to(batch.sparkSession).append_once(ingest.typed_observations(batch), table, f"{stream}-{batch_id}")
+
+    return _foreach(deliveries, checkpoint, handle)
 
 
 def _foreach(deliveries: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
