@@ -7,6 +7,7 @@ about eight bytes of memory per word and no more.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -21,6 +22,8 @@ LONG_WORD = 256
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1024
 
+#: Of the GNU C library; others have no such function.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _BYTE.copy()
@@ -71,6 +74,14 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         to = min(max(to, at + 1), at + SLICE_ROWS, len(column))
         yield at, column.slice(at, to - at)
         at = to
+    _return_memory()
+
+
+def _return_memory() -> None:
+    """Give freed memory back to the system: worker processes outlive their tasks, several on a machine."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def words_of(column: pa.Array, fold_case: bool = False, separators: np.ndarray = _SPACE) -> Words:
