@@ -15,14 +15,14 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
-from ehrspark.plans import ingest_jobs, jobs, studies
+from ehrspark.plans import analysis_jobs, ingest_jobs, jobs, studies
 from ehrspark.sources.store import TableStore
 
 
 def available_jobs() -> dict:
     """Every public job function ``(spark, data_dir, ...)`` of the plan modules, by name."""
     found = {}
-    for module in (jobs, ingest_jobs, studies):
+    for module in (jobs, analysis_jobs, ingest_jobs, studies):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             runnable = [p.name for p in params[:2]] == ["spark", "data_dir"] and all(

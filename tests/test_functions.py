@@ -278,4 +278,4 @@ def test_command_line_lists_jobs(capsys):
 
     assert cli.main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert "case_index" in listed and "reconcile_index_dates" not in listed
+    assert {"case_index", "outcome_incidence", "ingest_problems"} <= set(listed) and "report" not in listed
