@@ -66,7 +66,7 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edit replaces the last third of the characters by the beginning of the next document.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(with_fingerprint(docs, "text", "pairs"), ["text", "pairs"])
+    pairs = with_next(docs, ["text"], fingerprint="pairs")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     pairs = pairs.withColumn("n_chars", F.length("text")).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("next_text", F.lit(1), third))

@@ -1,6 +1,6 @@
 """Order MinHash fingerprints of texts, in DataFrame functions alone.
 
-The items of a text are its runs of three words, each numbered by how often the same run came before. A
+The items of a text are its runs of ten characters, each numbered by how often the same run came before. A
 hash deals them into 64 classes. The two items of smallest hash in each class, kept in the order of the
 text, are hashed together. Such a pair survives an edit only if both items and their order do, so the share
 of equal pairs follows the edit distance and not only the common words.
@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RUN_WORDS = 3
-#: An item packed into a long: 39 bits of hash, whose first 6 are its class, and 25 bits of place in the text.
-PLACE_BITS, CLASS_SHIFT = 25, 58
+RUN_CHARS = 10
+#: Runs are cut from pieces of a text that begin so many characters apart, as reaching a character means passing all before it.
+PIECE_CHARS = 32
+#: An item packed into a long: 36 bits of hash, whose first 6 are its class, and 28 bits of place in the text.
+PLACE_BITS, CLASS_SHIFT = 28, 58
 PLACE_MASK = (1 << PLACE_BITS) - 1
 
 
@@ -21,15 +23,22 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``: the fingerprint of column ``text`` as an array of up to 64 numbers.
 
     Each number holds its class and 32 bits of hash, one for each class that has items. Equal texts have equal
-    fingerprints. A text of fewer than three words is one item; a null text counts as empty. Store the result
+    fingerprints. A text of fewer than ten characters is one item; a null text counts as empty. Store the result
     before filtering on the fingerprint: a filter pushed below it would work it out many times over.
     """
-    words, items, repeats, begins, every, two = (f"_{name}_{part}" for part in ("words", "items", "repeats", "begins", "every", "two"))
-    run = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(RUN_WORDS)))
+    pieces, items, repeats, begins, every, two = (f"_{name}_{part}" for part in ("pieces", "items", "repeats", "begins", "every", "two"))
     differs = lambda x, y, shift: F.shiftrightunsigned(x.bitwiseXOR(y), shift) != 0
-    docs = docs.withColumn(words, F.split(F.coalesce(text, F.lit("")), " "))
-    places = F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
-    docs = docs.withColumn(items, F.sort_array(F.transform(places, lambda i: F.shiftleft(run(i), PLACE_BITS).bitwiseOR(i.cast("long")))))
+    overlapping = f"(?s)(?=(.{{{RUN_CHARS},{PIECE_CHARS + RUN_CHARS - 1}}})).{{1,{PIECE_CHARS}}}"
+    whole = F.coalesce(text, F.lit(""))
+    docs = docs.withColumn(pieces, F.when(F.length(whole) < RUN_CHARS, F.array(whole)).otherwise(F.regexp_extract_all(whole, F.lit(overlapping), F.lit(1))))
+
+    def runs(piece: Column, number: Column) -> Column:
+        def item(i: Column) -> Column:
+            return F.shiftleft(F.xxhash64(F.substring(piece, i + 1, F.lit(RUN_CHARS))), PLACE_BITS).bitwiseOR((number * PIECE_CHARS + i).cast("long"))
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.length(piece) - RUN_CHARS, F.lit(0))), item)
+
+    docs = docs.withColumn(items, F.sort_array(F.flatten(F.transform(pieces, runs))))
 
     # Equal runs now stand together in the order of the text. The first keeps its hash, later ones get a new one.
     firsts = F.concat(F.slice(items, 1, 1), F.filter(items, lambda x, i: differs(x, F.get(items, i - 1), PLACE_BITS)))
@@ -59,7 +68,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
         return F.shiftleft(kind(a), 32).bitwiseOR(F.shiftrightunsigned(value, 32))
 
     docs = docs.withColumn(name, F.transform(starts, pair))
-    return docs.drop(words, items, repeats, begins, every, two)
+    return docs.drop(pieces, items, repeats, begins, every, two)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -73,12 +82,15 @@ def written(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 10, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], fingerprint: str | None = None) -> DataFrame:
     """Add ``next_<column>`` from the next row by descending doc_id; after the last row comes the first.
 
     Rows are dealt to ranges of doc_id, and each range also gets a copy of the first row of the range
     behind it, so that no task sees all rows. Equal doc_ids follow each other in descending order of the
     columns; null doc_ids come last. A single row is followed by itself.
+
+    With ``fingerprint``, a column of that name is added, which holds the fingerprint of the first of the columns, and
+    ``next_<fingerprint>`` beside it. Each row's is worked out once, after the copies are made.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -95,5 +107,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     copies = copies.withColumn("_n", F.row_number().over(Window.partitionBy("_range").orderBy(*order))).where("_n = 1")
     copies = copies.withColumn("_range", F.col("_before")).drop("_head", "_before", "_n").withColumn("_copy", F.lit(True))
     rows = docs.withColumn("_copy", F.lit(False)).unionByName(copies)
+    if fingerprint:
+        rows = with_fingerprint(rows, columns[0], fingerprint)
     line = Window.partitionBy("_range").orderBy("_copy", *order)
-    return rows.select("*", *(F.lead(c).over(line).alias(f"next_{c}") for c in columns)).where("not _copy").drop("_copy", "_range")
+    return rows.select("*", *(F.lead(c).over(line).alias(f"next_{c}") for c in (*columns, *filter(None, [fingerprint])))).where("not _copy").drop("_copy", "_range")
