@@ -26,7 +26,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     fingerprints. A text of fewer than ten characters is one item; a null text counts as empty. Store the result
     before filtering on the fingerprint: a filter pushed below it would work it out many times over.
     """
-    pieces, items, repeats, begins, every, two = (f"_{name}_{part}" for part in ("pieces", "items", "repeats", "begins", "every", "two"))
+    pieces, items, firsts, repeats, begins, every, two = (f"_{name}_{part}" for part in ("pieces", "items", "firsts", "repeats", "begins", "every", "two"))
     differs = lambda x, y, shift: F.shiftrightunsigned(x.bitwiseXOR(y), shift) != 0
     overlapping = f"(?s)(?=(.{{{RUN_CHARS},{PIECE_CHARS + RUN_CHARS - 1}}})).{{1,{PIECE_CHARS}}}"
     whole = F.coalesce(text, F.lit(""))
@@ -41,8 +41,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     docs = docs.withColumn(items, F.sort_array(F.flatten(F.transform(pieces, runs))))
 
     # Equal runs now stand together in the order of the text. The first keeps its hash, later ones get a new one.
-    firsts = F.concat(F.slice(items, 1, 1), F.filter(items, lambda x, i: differs(x, F.get(items, i - 1), PLACE_BITS)))
-    docs = docs.withColumn(repeats, F.filter(items, lambda x, i: ~differs(x, F.get(items, i - 1), PLACE_BITS)))
+    docs = docs.withColumn(firsts, F.concat(F.slice(items, 1, 1), F.filter(items, lambda x, i: differs(x, F.get(items, i - 1), PLACE_BITS))))
+    docs = docs.withColumn(repeats, F.array_except(items, firsts))
     is_begin = lambda i: F.coalesce(differs(F.get(repeats, i), F.get(repeats, i - 1), PLACE_BITS), F.lit(True))
     docs = docs.withColumn(begins, F.filter(F.sequence(F.lit(0), F.size(repeats)), is_begin))
 
@@ -68,7 +68,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
         return F.shiftleft(kind(a), 32).bitwiseOR(F.shiftrightunsigned(value, 32))
 
     docs = docs.withColumn(name, F.transform(starts, pair))
-    return docs.drop(pieces, items, repeats, begins, every, two)
+    return docs.drop(pieces, items, firsts, repeats, begins, every, two)
 
 
 def likeness(a: str, b: str) -> Column:

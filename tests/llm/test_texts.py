@@ -232,3 +232,30 @@ def test_long_words_of_equal_letters_in_another_order_differ():
     exchanged = word.translate(str.maketrans("ab", "ba"))
     hashes = words_of(pa.array([f"{word} {exchanged} {word.upper()}"], pa.large_string()), fold_case=True).hashes
     assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
+
+
+def test_fingerprints_take_numbered_runs_of_characters(spark):
+    """Runs, their places and their numbers against a plain recount, at every length around the pieces' ends."""
+    texts = [made_up(40, 7)[:n] for n in (0, 1, 9, 10, 11, 41, 42, 43, 73, 74, 120)] + ["日本語😀é" * 30, "a" * 100, "line\nends " * 9]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, a string")
+    got = {r.id: r.f for r in with_fingerprint(frame, "a", "f").collect()}
+    runs = [(k, place, t[place : place + 10]) for k, t in enumerate(texts) for place in range(max(1, len(t) - 9))]
+    hashed = spark.createDataFrame(runs, "id int, place int, run string").selectExpr("id", "place", "xxhash64(run) & 68719476735L as h", "run").collect()
+    items, seen = {}, {}
+    signed = lambda h: h - (1 << 36) if h >> 35 else h
+    for row in sorted(hashed, key=lambda r: (r.id, r.place)):
+        number = seen[row.id, row.run] = seen.get((row.id, row.run), -1) + 1
+        items.setdefault(row.id, []).append((row.place, signed(row.h), number))
+    later = [(k, place, h, n - 1) for k, found in items.items() for place, h, n in found if n]
+    renumbered = spark.createDataFrame(later, "id int, place int, h long, n int").selectExpr("id", "place", "xxhash64(h, n) & 68719476735L as h").collect()
+    again = {(r.id, r.place): signed(r.h) for r in renumbered}
+    for k, found in items.items():
+        classes = {}
+        for place, h, number in found:
+            h = again[k, place] if number else h
+            classes.setdefault((h >> 30) & 63, []).append((h, place))
+        assert {x >> 32 for x in got[k]} == set(classes), texts[k]
+        chosen = [[h for h, _ in sorted(sorted(c)[:2], key=lambda x: x[1])] for c in classes.values()]
+        values = spark.createDataFrame([(c[0], c[-1], len(c)) for c in chosen], "a long, b long, n int")
+        value = "((if(n = 1, xxhash64(a), xxhash64(a, b)) >>> 32) | shiftleft((a >> 30) & 63, 32)) as v"
+        assert sorted(r.v for r in values.selectExpr(value).collect()) == sorted(got[k]), texts[k]
