@@ -302,3 +302,39 @@ def master_patient_index(
             "basedate",
         )
     )
+
+
+def treatment_pathways(baseline: DataFrame, exposures: DataFrame, none_label: str = "none") -> DataFrame:
+    """Patients per order of drugs: ``pathway, drugs, patients, median_days``.
+
+    ``baseline`` has one row per patient with a ``basedate``. Drugs stand in the
+    order of their first dated issue, those of one day by name. A drug that
+    starts while an earlier one is still issued is an addition (``+``), any other
+    a switch (``>``). ``median_days`` runs from the base date to the first drug.
+    Issues are reduced to one row per patient and drug before they are brought
+    together, so a patient's list is no longer than the list of study drugs.
+    """
+    taken = (
+        exposures.where("issuedate is not null and substance is not null")
+        .groupBy("patid", "substance")
+        .agg(F.min("issuedate").alias("first"), F.max("issuedate").alias("last"))
+        .groupBy("patid")
+        .agg(F.sort_array(F.collect_list(F.struct("first", "substance", "last"))).alias("taken"))
+    )
+
+    def step(drug: Column, i: Column) -> Column:
+        still_taken = F.exists(F.slice("taken", F.lit(1), i), lambda earlier: earlier["last"] >= drug["first"])
+        link = F.when(i == 0, "").when(still_taken, " + ").otherwise(" > ")
+        return F.concat(link, drug["substance"])
+
+    return (
+        baseline.where("basedate is not null").select("patid", "basedate")
+        .join(taken, "patid", "left")
+        .select(
+            F.coalesce(F.array_join(F.transform("taken", step), ""), F.lit(none_label)).alias("pathway"),
+            F.size("taken").alias("drugs"),
+            F.datediff(F.get("taken", F.lit(0))["first"], "basedate").alias("days"),
+        )
+        .groupBy("pathway")
+        .agg(F.greatest(F.max("drugs"), F.lit(0)).alias("drugs"), F.count("*").alias("patients"), F.median("days").alias("median_days"))
+    )

@@ -155,3 +155,46 @@ def annual_incidence(
         )
         .withColumn("incidence", _rate("new_cases", "person_years"))
     )
+
+
+def condition_inequalities(
+    patients: DataFrame, diagnoses: DataFrame, conditions: DataFrame, groups: DataFrame, day: dt.date, unknown: str = "Unknown"
+) -> DataFrame:
+    """Prevalence of each condition on ``day`` by group of patients, plain and standardised for age and gender.
+
+    ``groups`` has one row per patient: ``patid`` and one text column per
+    grouping. Patients without a row or value count as ``unknown``.
+    ``standardised`` averages a group's prevalence over strata of gender and
+    ten years of age, weighted by the registered patients of all groups;
+    strata without patients of the group are left out. Patients are counted per
+    group and stratum first, and only the diagnosed are joined to conditions.
+    """
+    names = [c for c in groups.columns if c != "patid"]
+    stratum = ["gender", "band"]
+    group = ["grouping", "group_name"]
+    labels = F.array(*(F.struct(F.lit(c).alias("grouping"), F.coalesce(F.col(c), F.lit(unknown)).alias("group_name")) for c in names))
+    band = F.floor((F.lit(day.year) - F.col("yob")) / 10)
+    people = (
+        registrations(patients)
+        .where((F.col("start") <= F.lit(day)) & (F.col("stop").isNull() | (F.col("stop") > F.lit(day))))
+        .join(groups, "patid", "left")
+        .select("patid", "gender", band.alias("band"), F.explode(labels).alias("g"))
+        .select("patid", *stratum, "g.*")
+    )
+    sizes = people.groupBy(*group, *stratum).agg(F.count("*").alias("n"))
+    weights = sizes.where(F.col("grouping") == names[0]).groupBy(*stratum).agg(F.sum("n").alias("weight"))
+    ill = people.join(diagnoses.where(F.col("since") <= F.lit(day)), "patid").groupBy("condition", *group, *stratum).agg(F.count("*").alias("ill"))
+    listed = conditions.select("condition").distinct().agg(F.collect_list("condition"))
+    share = F.coalesce("ill", F.lit(0)) / F.col("n")
+    return (
+        sizes.join(weights, stratum)
+        .select("*", F.explode(listed.scalar()).alias("condition"))
+        .join(ill, ["condition", *group, *stratum], "left")
+        .groupBy("condition", *group)
+        .agg(
+            F.sum("n").alias("registered"),
+            F.coalesce(F.sum("ill"), F.lit(0)).alias("prevalent"),
+            (F.coalesce(F.sum("ill"), F.lit(0)) / F.sum("n")).alias("prevalence"),
+            (F.sum(share * F.col("weight")) / F.sum("weight")).alias("standardised"),
+        )
+    )

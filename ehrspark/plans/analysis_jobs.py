@@ -56,6 +56,23 @@ def annual_incidence(spark: SparkSession, data_dir: str, first_year: int = 2000,
     return incidence_ops.annual_incidence(ex.patients, checkpointed(diagnoses), conditions, first_year, last_year)
 
 
+def condition_inequalities(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
+    """Prevalence of each study condition by ethnic group and deprivation quintile, adjusted for age and gender."""
+    ex = Extract(spark, data_dir)
+    diagnoses = incidence_ops.first_diagnoses(ex.patients, ex.observations, code_ops.cohort_codes(ex.code_list))
+    conditions = code_ops.list_rows(ex.code_list, "cohort").where("category is not null").select(F.col("category").alias("condition"))
+    ethnicity = ex.raw("hes_patient").select("patid", F.col("gen_ethnicity").alias("ethnicity"))
+    deprivation = ex.raw("linkage_eligibility").select("patid", F.col("e2019_imd_5").cast("string").alias("deprivation"))
+    groups = ethnicity.join(deprivation, "patid", "full")
+    return incidence_ops.condition_inequalities(ex.patients, diagnoses, conditions, groups, day)
+
+
+def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per order in which diagnosed patients took the study drugs, switches told from additions."""
+    ex = Extract(spark, data_dir)
+    return exposure_ops.treatment_pathways(jobs._baseline(ex), jobs._exposures(ex))
+
+
 def concurrent_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and days of overlap for every pair of study drugs taken at the same time."""
     return exposure_ops.concurrent_exposure(jobs._drug_eras(Extract(spark, data_dir)))

@@ -160,3 +160,29 @@ def test_report_takes_method_and_cut_offs(spark):
     assert enrichment.significant(tests).count() == 1
     assert enrichment.significant(tests, method="BH").count() == 3
     assert enrichment.significant(tests, method="BH", min_ratio=4.0).count() == 0
+
+
+def test_pathways_tell_switches_from_additions(spark):
+    issues = [(1, "x", D(2020, 1, 5)), (1, "x", D(2020, 6, 5)), (1, "y", D(2020, 3, 5)), (1, "z", D(2020, 9, 5)), (1, "y", None), (1, None, D(2019, 1, 1)),
+              (2, "y", D(2020, 1, 1)), (2, "x", D(2020, 1, 1)), (3, "x", D(2019, 12, 31)), (3, "y", D(2020, 1, 1)),
+              (4, "x", D(2020, 1, 4)), (4, "y", D(2020, 1, 5)), (5, "w", None), (6, "x", D(2020, 1, 1)), (9, "x", D(2020, 1, 1))]
+    exposures = spark.createDataFrame(issues, "patid bigint, substance string, issuedate date")
+    baseline = spark.createDataFrame([(k, D(2020, 1, 1)) for k in (1, 2, 3, 4, 5, 7)] + [(6, None)], "patid bigint, basedate date")
+    assert _rows(exposure.treatment_pathways(baseline, exposures)) == {
+        ("x + y > z", 3, 1, 4.0), ("x + y", 2, 1, 0.0), ("x > y", 2, 2, 1.0), ("none", 0, 2, None),
+    }
+
+
+def test_inequalities_are_standardised_for_age_and_gender(spark):
+    """Group a has one ill of two young patients and none of one old; a patient who left does not count."""
+    people = [(1, "F", 2000), (2, "F", 2001), (3, "F", 1950), (4, "F", 1951), (5, "F", 1952)]
+    patients = spark.createDataFrame([(*p, D(2005, 1, 1), D(2019, 6, 30) if p[0] == 5 else None) for p in people],
+                                     "patid bigint, gender string, yob int, regstartdate date, regenddate date")
+    diagnoses = spark.createDataFrame([(1, "c", D(2019, 7, 1)), (2, "c", D(2019, 7, 2)), (4, "c", D(2010, 1, 1)), (5, "c", D(2010, 1, 1))],
+                                      "patid bigint, condition string, since date")
+    conditions = spark.createDataFrame([("c",), ("d",), ("c",)], "condition string")
+    groups = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (4, None)], "patid bigint, place string")
+    assert _rows(incidence.condition_inequalities(patients, diagnoses, conditions, groups, D(2019, 7, 1))) == {
+        ("c", "place", "a", 3, 1, 1 / 3, 0.25), ("c", "place", "Unknown", 1, 1, 1.0, 1.0),
+        ("d", "place", "a", 3, 0, 0.0, 0.0), ("d", "place", "Unknown", 1, 0, 0.0, 0.0),
+    }
