@@ -19,6 +19,7 @@ from ehrspark.operators import enrichment as enrich_ops
 from ehrspark.operators import exposure as exposure_ops
 from ehrspark.operators import incidence as incidence_ops
 from ehrspark.operators import quality as quality_ops
+from ehrspark.operators import timeline as timeline_ops
 from ehrspark.operators.materialize import checkpointed
 from ehrspark.plans import jobs
 from ehrspark.sources.extract import Extract
@@ -111,3 +112,10 @@ def enrichment_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = enrich_ops.arm_totals(members)
     tests = enrich_ops.g_test(enrich_ops.count_by_arm(events, "medcodeid", distinct_patients=True), totals)
     return enrich_ops.report_sizes(tests, totals, jobs._code_annotation(ex))
+
+
+def symptom_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many years before diagnosis each symptom becomes more common in cases than in others of their age."""
+    ex = Extract(spark, data_dir)
+    cases = checkpointed(jobs.case_index(spark, data_dir))
+    return timeline_ops.symptom_timeline(ex.patients, ex.observations, cases, code_ops.symptom_codes(ex.code_list))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import pairwise
 
-from ehrspark.operators import codes, covariates, dictionary, enrichment, exposure, incidence, intervals, quality
+from ehrspark.operators import codes, covariates, dictionary, enrichment, exposure, incidence, intervals, quality, timeline
 from ehrspark.plans import analysis_jobs, jobs
 from tests.conftest import data_dir
 
@@ -186,3 +186,22 @@ def test_inequalities_are_standardised_for_age_and_gender(spark):
         ("c", "place", "a", 3, 1, 1 / 3, 0.25), ("c", "place", "Unknown", 1, 1, 1.0, 1.0),
         ("d", "place", "a", 3, 0, 0.0, 0.0), ("d", "place", "Unknown", 1, 0, 0.0, 0.0),
     }
+
+
+def test_symptoms_before_diagnosis_against_controls_of_the_same_age(spark):
+    """A case diagnosed at 2 and seen from 1 on; two controls, of whom one leaves after age 1."""
+    patients = spark.createDataFrame(
+        [(1, "F", 2000, D(2001, 7, 1), None), (2, "M", 2000, D(2000, 1, 1), None), (3, "M", 2001, D(2001, 1, 1), D(2002, 7, 1))],
+        "patid bigint, gender string, yob int, regstartdate date, regenddate date",
+    )
+    observations = spark.createDataFrame(
+        [(1, 10, D(2002, 1, 1)), (1, 10, D(2002, 5, 1)), (1, 11, D(2001, 12, 31)), (1, 10, D(2000, 8, 1)), (1, 99, D(2002, 1, 1)),
+         (2, 10, D(2001, 3, 1)), (2, 10, D(2002, 3, 1)), (3, 10, D(2003, 3, 1)), (3, 10, None)],
+        "patid bigint, medcodeid bigint, obsdate date",
+    )
+    cases = spark.createDataFrame([(1, "c", 2)], "patid bigint, codetype string, indexage int")
+    symptoms = spark.createDataFrame([(10,), (11,)], "medcodeid bigint")
+    assert _rows(timeline.symptom_timeline(patients, observations, cases, symptoms)) == {
+        ("c", 10, 0, 1, 1, 1.0, 1.0), ("c", 10, 1, 1, 0, 0.5, 0.0), ("c", 11, 0, 1, 0, 0.0, None), ("c", 11, 1, 1, 1, 0.0, float("inf")),
+    }
+    assert timeline.symptom_timeline(patients, observations, cases.limit(0), symptoms).count() == 0
