@@ -14,6 +14,7 @@ from ehrspark.sources import ingest
 from ehrspark.sources.export import export_delimited, read_delimited
 from ehrspark.sources.extract import Extract
 from ehrspark.sources.loads import append_batches, extract_tables, load_tables, merge_distinct, merge_staff_files, read_delivery
+from ehrspark.sources.refresh import refresh_tables
 from ehrspark.sources.store import TableStore
 from tests.conftest import data_dir
 
@@ -217,3 +218,15 @@ def test_bucketed_extract_gives_same_results_without_patient_shuffle(spark):
     with contextlib.redirect_stdout(out):
         joined.explain()
     assert "Exchange hashpartitioning(patid" not in out.getvalue()
+
+
+def test_refresh_replaces_adds_and_removes_records(spark):
+    columns = "id bigint, patid bigint, value string"
+    store = TableStore.fresh(spark, "refreshed")
+    store.write(spark.createDataFrame([(1, 1, None), (1, 1, None), (2, 1, "a"), (3, 1, "a"), (4, 2, "a"), (5, 1, "b")], columns), "records")
+    delivered = spark.createDataFrame([(1, 1, None), (2, 1, "A"), (3, 1, None), (4, 2, "a"), (5, 1, "b"), (6, 1, "c"), (6, 1, "c"), (7, 2, "d")], columns)
+    patients = spark.createDataFrame([(1,), (1,), (3,)], "patid bigint")
+    release = {"records": (delivered, "id"), "new": (delivered, "id")}
+    assert [tuple(r) for r in refresh_tables(store, release, patients).collect()] == [("records", 2, 2, 1, 1, 6), ("new", 0, 0, 5, 0, 6)]
+    assert sorted(r.id for r in store.read("records").collect()) == [1, 2, 3, 5, 6, 6]
+    assert [tuple(r) for r in refresh_tables(store, release, patients).collect()] == [("records", 5, 0, 0, 0, 6), ("new", 5, 0, 0, 0, 6)]

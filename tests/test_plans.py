@@ -65,6 +65,7 @@ def test_job_plan(spark, name):
 
 
 ANALYSES = [
+    "treatment_pathways", "condition_inequalities", "symptom_timeline",
     "outcome_incidence", "annual_incidence", "concurrent_exposure", "baseline_comparison", "extract_quality", "moiety_packs",
     "enrichment_sensitivity",
 ]
