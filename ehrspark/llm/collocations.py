@@ -4,11 +4,14 @@ Phrases are counted exactly, but only those that can be frequent:
 
 1. Pairs of words are counted by hash. A pair whose bucket stays below the threshold is not frequent, and no
    longer phrase around it is (the Apriori rule). Triples of the others are counted the same way.
-2. Phrases that pass are listed, with all their words, and built into tries, each with a bounded number of
-   phrases. A trie is a double array over bytes: a state's child lies at its base plus the byte, and the byte
-   written there says whether the child exists.
-3. Each trie is broadcast. All words of a batch of texts are walked from at once, one byte deeper at every step,
-   and the phrases met are counted. The counts of all tasks and tries are summed.
+2. The phrases that pass, and all single words, are counted by their text: within each batch of texts first,
+   then summed by key. That is one pass over the texts however many phrases there are, and no task holds
+   more than its batch.
+
+``phrase_counts`` counts the phrases of a given list instead. They are built into tries, each with a bounded
+number of phrases. A trie is a double array over bytes: a state's child lies at its base plus the byte, and the
+byte written there says whether the child exists. Each trie is broadcast. All words of a batch of texts are walked
+from at once, one byte deeper at every step, and the phrases met are counted.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def collocations(docs: DataFrame, least: int = 10, contained_percent: int = 50,
     pairs = stored(_frequent_buckets(docs, least, []), "pair-buckets")
     filters = [_filter(pairs)]
     filters.append(_filter(_frequent_buckets(docs, least, filters)))
-    found = stored(phrase_counts(docs, _candidates(docs, filters)), "phrases")
+    found = stored(_frequent_phrases(docs, least, filters), "phrases")
     sizes = pairs.where("bucket is null").select("lang", "n")
     return _scored(found, sizes, least, contained_percent, most)
 
@@ -158,8 +161,8 @@ def _filter(buckets: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _candidates(docs: DataFrame, filters: Sequence[np.ndarray]) -> DataFrame:
-    """``lang, phrase``: all phrases of two and three words whose buckets are frequent, and their words."""
+def _frequent_phrases(docs: DataFrame, least: int, filters: Sequence[np.ndarray]) -> DataFrame:
+    """``lang, phrase, count``: all words, and phrases of two and three words, found ``least`` times or more."""
     known = docs.sparkSession.sparkContext.broadcast(list(filters))
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,17 +171,18 @@ def _candidates(docs: DataFrame, filters: Sequence[np.ndarray]) -> DataFrame:
                 tokens = _tokens(texts, batch.column(0).slice(at, len(texts)))
                 coded = _word_texts(tokens.words).dictionary_encode()
                 code, langs = coded.indices.to_numpy().astype(np.int64), pa.array(tokens.langs, pa.string())
-                for length in (2, 3):
-                    begins = np.flatnonzero(_frequent_here(tokens, known.value[: length - 1]))
+                for length in (1, 2, 3):
+                    begins = np.flatnonzero(_frequent_here(tokens, known.value[: length - 1])) if length > 1 else np.arange(len(code))
                     key = tokens.lang[begins].astype(np.int64)
                     for k in range(length):
                         key = np.unique(key, return_inverse=True)[1] * len(coded.dictionary) + code[begins + k]
-                    first = begins[np.unique(key, return_index=True)[1]]
+                    _, first, count = np.unique(key, return_index=True, return_counts=True)
+                    first = begins[first]
                     words = [coded.dictionary.take(pa.array(code[first + k])).cast(pa.string()) for k in range(length)]
-                    yield pa.record_batch([langs.take(pa.array(tokens.lang[first])), pc.binary_join_element_wise(*words, " ")], ["lang", "phrase"])
+                    yield pa.record_batch([langs.take(pa.array(tokens.lang[first])), pc.binary_join_element_wise(*words, " "), pa.array(count)], ["lang", "phrase", "count"])
 
-    phrases = stored(docs.mapInArrow(part, "lang string, phrase string").distinct(), "candidates")
-    return phrases.unionByName(phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
+    counts = docs.mapInArrow(part, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return counts.where(F.col("count") >= least)
 
 
 def _frequent_here(tokens: _Tokens, filters: Sequence[np.ndarray]) -> np.ndarray:

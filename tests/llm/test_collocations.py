@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from ehrspark.llm import collocations as c
 
 
@@ -59,3 +61,17 @@ def test_several_tries_sum_to_one_count(spark, monkeypatch):
     phrases = [("en", p) for p in ("a", "b", "a b", "b a", "a b a", "b b", "c", "ab")] + [("de", "a b"), ("fr", "a")]
     got = c.phrase_counts(docs, spark.createDataFrame(phrases, "lang string, phrase string"))
     assert {tuple(r) for r in got.collect()} == {("en", "a", 4), ("en", "b", 2), ("en", "a b", 2), ("en", "b a", 1), ("en", "a b a", 1), ("de", "a b", 1)}
+
+
+def test_texts_are_passed_three_times_however_many_phrases_there_are(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([("en", f"a{k} b{k} c{k} d{k}") for k in range(30)] * 10, "lang string, text string")
+    found = c.collocations(docs.select("lang", noted("text").alias("text")))
+    assert read.value == 3 * 300
+    assert {r.a for r in found.collect()} == {10}
