@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+#: Every worker process keeps 32 bytes of powers for each.
+PIECE_BYTES = 1 << 16
 #: Longer words get a cryptographic hash: sums of powers cannot tell some of them apart.
 LONG_WORD = 256
 SLICE_BYTES = 4 << 20

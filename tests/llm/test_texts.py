@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ehrspark.llm import word_hashes
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next
 from ehrspark.llm.lexicon import decoded, encoded
 from ehrspark.llm.near_duplicates import _links, _sketches, near_duplicates
@@ -234,6 +235,17 @@ def test_long_words_of_equal_letters_in_another_order_differ():
     assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
 
 
+def test_tables_of_word_hashes_take_little_memory():
+    """Each worker process has its own."""
+    assert sum(x.nbytes for x in vars(word_hashes).values() if isinstance(x, np.ndarray)) < 4 << 20
+
+
+def test_words_across_pieces_hash_alike():
+    text = "é" * 100 + " " + "ab " * word_hashes.PIECE_BYTES + "x" * 3 * word_hashes.PIECE_BYTES + " ab"
+    words = words_of(pa.array([text], pa.large_string()))
+    assert len(words.hashes) == word_hashes.PIECE_BYTES + 3 and len(set(words.hashes.tolist())) == 3
+
+
 def test_fingerprints_take_numbered_runs_of_characters(spark):
     """Runs, their places and their numbers against a plain recount, at every length around the pieces' ends."""
     texts = [made_up(40, 7)[:n] for n in (0, 1, 9, 10, 11, 41, 42, 43, 73, 74, 120)] + ["日本語😀é" * 30, "a" * 100, "line\nends " * 9]
