@@ -9,9 +9,9 @@
    similarity is estimated from the registers and the two exact set sizes by maximum likelihood, and
    pairs with a chance to reach the threshold are verified on their full sets.
 4. Buckets whose members still lie in different components get further hubs. At last their members are
-   joined across components by rare shingles: two sets that reach the threshold must share one of the
-   first few in order of frequency. So no link depends on the choice of a hub, and members of a large
-   group that are not alike enough are never paired.
+   joined across components by rare differences from a hub: two sets that reach the threshold must
+   differ from it in the same way. So no link depends on the choice of a hub, and members of a large
+   group that are not alike enough are hardly ever paired.
 """
 
 from __future__ import annotations
@@ -73,19 +73,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 
 def _links(members: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Verified links ``(a, b)`` that connect all nodes which any candidate links connect."""
+    """Links ``(a, b)`` that connect all nodes which any verified links between candidates connect.
+
+    A link inside a component connects nothing new, so only nodes of different components are compared, and the links
+    of earlier rounds go on as one link from each node to its component.
+    """
     registers = stored(nodes.groupBy("node").agg(F.max(F.struct("n_shingles", "registers")).alias("s")), "registers")
-    tested, links, open_members = None, None, members
+    tested, links, open_members = None, None, members.withColumn("component", F.col("node"))
     for hubs in (*HUBS, None):
         if hubs is None:
-            pairs = _sharing_rare(open_members.select("node", "component").distinct(), texts, words, similarity)
+            pairs = _differing_alike(open_members, texts, words, similarity)
         else:
             # All different, so that a bucket of up to hubs + 1 nodes is compared in full.
             place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
-            chosen = open_members.select("bucket", "node", place.alias("place")).where(F.col("place") <= hubs)
-            chosen = chosen.groupBy("bucket").agg(F.collect_list("node").alias("hubs"))
-            pairs = open_members.withColumnRenamed("node", "a").join(chosen, "bucket").select("a", F.explode("hubs").alias("b"))
-        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            chosen = open_members.select("bucket", F.struct("node", "component").alias("hub"), place.alias("place")).where(F.col("place") <= hubs)
+            chosen = chosen.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"))
+            others = F.filter("hubs", lambda hub: hub["component"] != F.col("component"))
+            pairs = open_members.join(chosen, "bucket").select(F.col("node").alias("a"), F.explode(others["node"]).alias("b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(_likely(pairs, registers, similarity), "pairs")
@@ -95,6 +100,7 @@ def _links(members: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, s
         if hubs is None:
             break
         groups = connected_components(links)
+        links = groups.where("node <> component").toDF("a", "b")
         split = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = split.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(f"low < high and n > {hubs + 1}")
         open_members = stored(split.join(several.select("bucket"), "bucket"), "open")
@@ -103,38 +109,58 @@ def _links(members: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, s
     return links
 
 
-def _sharing_rare(nodes: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of ``nodes (node, component)`` across components that may reach the similarity.
+def _differing_alike(members: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``members (bucket, node, component)`` across components that may reach the similarity.
+
+    Members of a bucket are alike where they differ from its first hub in the same way. With D(a) as the shingles
+    that only one of a and the hub holds, a and b differ in ``|D(a)| + |D(b)| - 2 |D(a) & D(b)|`` shingles, and reach
+    the similarity if these are at most ``(|a| + |b|) * (1 - similarity) / (1 + similarity)``. So D(a) and D(b) must
+    share a certain number, which is above zero unless both are linked to the hub and thus in one component.
 
-    Sets of m and n shingles reach it if they share at least ``(m + n) * similarity / (1 + similarity)``.
-    In any common order, here from rare to frequent, the first one they share must then have that many
-    in both sets, itself included, from there on. Shingles that no other component holds come first in
-    that order and need no place in it.
+    In any common order, here from rare to frequent, the first one they share must then have that many in both,
+    itself included, from there on. Differences that no other component has come first in that order and need no
+    place in it. What a whole group of near copies has in common is no difference and pairs nobody.
     """
     part_of, whole = round(similarity * 10000), 10000
+    apart, both = whole - part_of, whole + part_of
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, some in text_slices(batch.column(2)):
-                keys = shingle_keys(words_of(some, fold_case=True), words)
+            for at, rows, a, hub in _paired_keys(batch.column(3), batch.column(4), words):
+                keys = np.setxor1d(a, hub, assume_unique=True)
                 row = (keys >> np.uint64(54)).astype(np.int64)
+                n, n_hub = (np.bincount((k >> np.uint64(54)).astype(np.int64), minlength=rows)[row] for k in (a, hub))
                 owner = pa.array(row + at)
                 yield pa.record_batch(
-                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.bincount(row)[row]), pa.array((keys & _LOW54).view(np.int64))],
-                    ["node", "component", "n", "shingle"],
+                    [*(batch.column(k).take(owner) for k in range(3)), pa.array(n), pa.array(n_hub), pa.array(np.bincount(row, minlength=rows)[row]), pa.array((keys & _LOW54).view(np.int64))],
+                    ["node", "component", "hub", "n", "n_hub", "d", "shingle"],
                 )
 
-    held = texts.join(nodes, "node").select("node", "component", "text").mapInArrow(part, "node long, component long, n long, shingle long")
-    held = stored(held, "shingles")
-    times = held.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
-    common = held.join(times.where("low < high").select("shingle", "times"), "shingle")
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle")))
-    first = common.withColumn("left", left).where(F.col("left") * whole >= F.col("n") * part_of)
-    first = stored(first.select("shingle", "node", "component", "n", "left"), "rare-shingles")
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("hub"))
+    compared = members.join(hubs, "bucket").where("node <> hub").select("node", "component", "hub").distinct()
+    compared = compared.join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub").select("node", "component", "hub", "text", "hub_text")
+    held = stored(compared.mapInArrow(part, "node long, component long, hub long, n long, n_hub long, d long, shingle long"), "differences")
+    times = held.groupBy("hub", "shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = held.join(times.where("low < high").select("hub", "shingle", "times"), ["hub", "shingle"])
+    left = F.row_number().over(Window.partitionBy("hub", "node").orderBy(F.desc("times"), F.desc("shingle")))
+    common = stored(common.withColumn("left", left), "common-differences")
     discard(held)
-    a, b = first.toDF("shingle", "a", "component_a", "n_a", "left_a"), first.toDF("shingle", "b", "component_b", "n_b", "left_b")
-    enough = F.least("left_a", "left_b") * (whole + part_of) >= (F.col("n_a") + F.col("n_b")) * part_of
-    return a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & enough)
+    # One of the two, b, is not linked to the hub, which bounds what any such b must share with a.
+    first = common.where(f"2 * left * {both} > d * {both} - (n - n_hub) * {apart}").select("hub", "shingle", "node", "component", "n", "d", "left")
+    unlinked = common.where(f"d * {both} > (n + n_hub) * {apart}").select(first.columns)
+    a, b = first.toDF("hub", "shingle", "a", "component_a", "n_a", "d_a", "left_a"), unlinked.toDF("hub", "shingle", "b", "component_b", "n_b", "d_b", "left_b")
+    enough = F.expr(f"2 * least(left_a, left_b) * {both} >= (d_a + d_b) * {both} - (n_a + n_b) * {apart}")
+    return a.join(b, ["hub", "shingle"]).where((F.col("component_a") != F.col("component_b")) & enough)
+
+
+def _paired_keys(left: pa.Array, right: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``first row, rows, keys of the left texts, keys of the right texts`` for slices of two columns of texts."""
+    for at, some in text_slices(left):
+        done = 0
+        for _, others in text_slices(right.slice(at, len(some))):
+            a = shingle_keys(words_of(some.slice(done, len(others)), fold_case=True), words)
+            yield at + done, len(others), a, shingle_keys(words_of(others, fold_case=True), words)
+            done += len(others)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -254,17 +280,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, left in text_slices(batch.column(2)):
-                done = 0
-                for _, right in text_slices(batch.column(3).slice(at, len(left))):
-                    a = shingle_keys(words_of(left.slice(done, len(right)), fold_case=True), words)
-                    b = shingle_keys(words_of(right, fold_case=True), words)
-                    common = np.intersect1d(a, b, assume_unique=True)
-                    n_a, n_b, both = (np.bincount((k >> np.uint64(54)).astype(np.int64), minlength=len(right)) for k in (a, b, common))
-                    linked = whole * both >= part_of * (n_a + n_b - both)
-                    rows = pa.array(np.flatnonzero(linked) + at + done)
-                    yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows)], ["a", "b"])
-                    done += len(right)
+            for at, rows, a, b in _paired_keys(batch.column(2), batch.column(3), words):
+                common = np.intersect1d(a, b, assume_unique=True)
+                n_a, n_b, both = (np.bincount((k >> np.uint64(54)).astype(np.int64), minlength=rows) for k in (a, b, common))
+                linked = pa.array(np.flatnonzero(whole * both >= part_of * (n_a + n_b - both)) + at)
+                yield pa.record_batch([batch.column(0).take(linked), batch.column(1).take(linked)], ["a", "b"])
 
     a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(part, "a long, b long")

@@ -8,12 +8,13 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ehrspark.llm import word_hashes
 from ehrspark.llm.fingerprints import likeness, with_fingerprint, with_next
 from ehrspark.llm.lexicon import decoded, encoded
-from ehrspark.llm.near_duplicates import _links, _sketches, near_duplicates
+from ehrspark.llm.near_duplicates import _differing_alike, _links, _sketches, near_duplicates
 from ehrspark.llm.packing import best_fit, packed, token_pieces
 from ehrspark.llm.repeated_passages import remove_repeated_passages
 from ehrspark.llm.simple8b import decode, encode
@@ -82,6 +83,28 @@ def test_every_link_within_a_small_bucket_is_found(spark):
     assert found == {(100 * bucket, 100 * bucket + 1) for bucket in range(90)}
 
 
+def test_copies_with_edits_of_their_own_are_paired_only_if_alike(spark):
+    """Texts made up for the test: copies of one text with edits at different places, and two of them with the same edits."""
+    base = made_up(150, 40).split(" ")
+    texts = [" ".join(base)]
+    for k in range(40):
+        words = list(base)
+        for place in random.Random(k).sample(range(2, 148, 8), 6):
+            words[place] = f"edit{k}x{place}"
+        texts.append(" ".join(words))
+    texts.append(texts[-1] + " end")
+    nodes = _sketches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).select("doc_id", "node").cache()
+    held = nodes.join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").select("node", "text")
+    name = {r.node: r.doc_id for r in nodes.collect()}
+    pairs = _differing_alike(nodes.selectExpr("1L as bucket", "node", "node as component"), held, 4, 0.8).collect()
+    found = {tuple(sorted((name[r.a], name[r.b]))) for r in pairs}
+    sets = [{tuple(words[k : k + 4]) for k in range(len(words) - 3)} for words in (t.split(" ") for t in texts)]
+    hub = name[spark.createDataFrame([(n,) for n in name], "node long").orderBy(F.xxhash64("node"), "node").first().node]
+    alike = {(a, b) for b in range(len(texts)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and hub not in (a, b)}
+    assert alike and alike <= found
+    assert len(found) <= 2 * len(texts)
+
+
 def test_repeated_passages_match_every_window(docs, rows):
     first: dict[tuple, int] = {}
     for doc_id, text, _ in rows:
