@@ -26,7 +26,9 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     fingerprints. A text of fewer than ten characters is one item; a null text counts as empty. Store the result
     before filtering on the fingerprint: a filter pushed below it would work it out many times over.
     """
-    pieces, items, firsts, repeats, begins, every, two = (f"_{name}_{part}" for part in ("pieces", "items", "firsts", "repeats", "begins", "every", "two"))
+    pieces, items, firsts, repeats, begins, laters, every, two = (
+        f"_{name}_{part}" for part in ("pieces", "items", "firsts", "repeats", "begins", "laters", "every", "two")
+    )
     differs = lambda x, y, shift: F.shiftrightunsigned(x.bitwiseXOR(y), shift) != 0
     overlapping = f"(?s)(?=(.{{{RUN_CHARS},{PIECE_CHARS + RUN_CHARS - 1}}})).{{1,{PIECE_CHARS}}}"
     whole = F.coalesce(text, F.lit(""))
@@ -38,7 +40,10 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
 
         return F.transform(F.sequence(F.lit(0), F.greatest(F.length(piece) - RUN_CHARS, F.lit(0))), item)
 
-    docs = docs.withColumn(items, F.sort_array(F.flatten(F.transform(pieces, runs))))
+    # Bytes are reached at once, characters only by passing those before them; texts of one-byte characters hash alike as either.
+    as_bytes = F.transform(F.transform(pieces, lambda piece: piece.cast("binary")), runs)
+    one_byte = F.length(whole) == F.octet_length(whole)
+    docs = docs.withColumn(items, F.sort_array(F.flatten(F.when(one_byte, as_bytes).otherwise(F.transform(pieces, runs)))))
 
     # Equal runs now stand together in the order of the text. The first keeps its hash, later ones get a new one.
     docs = docs.withColumn(firsts, F.concat(F.slice(items, 1, 1), F.filter(items, lambda x, i: differs(x, F.get(items, i - 1), PLACE_BITS))))
@@ -54,8 +59,14 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
         return F.transform(F.slice(repeats, begin + 1, F.get(begins, k + 1) - begin), numbered)
 
     later = F.flatten(F.transform(F.slice(begins, F.lit(1), F.size(begins) - 1), renumbered))
-    docs = docs.withColumn(every, F.sort_array(F.concat(firsts, later)))
-    docs = docs.withColumn(two, F.concat(F.slice(every, 1, 2), F.filter(every, lambda x, i: differs(x, F.get(every, i - 2), CLASS_SHIFT))))
+
+    def two_of_each(sorted_items: str) -> Column:
+        return F.concat(F.slice(sorted_items, 1, 2), F.filter(sorted_items, lambda x, i: differs(x, F.get(sorted_items, i - 2), CLASS_SHIFT)))
+
+    # Both lists are cut to two items of each class before they are merged, so that the long one is sorted only once.
+    docs = docs.withColumn(laters, F.sort_array(later))
+    docs = docs.withColumn(every, F.sort_array(F.concat(two_of_each(firsts), two_of_each(laters))))
+    docs = docs.withColumn(two, two_of_each(every))
     kind = lambda x: F.shiftrightunsigned(x, CLASS_SHIFT)
     starts = F.filter(F.sequence(F.lit(0), F.size(two) - 1), lambda i: (i == 0) | (kind(F.get(two, i)) != kind(F.get(two, i - 1))))
 
@@ -68,7 +79,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
         return F.shiftleft(kind(a), 32).bitwiseOR(F.shiftrightunsigned(value, 32))
 
     docs = docs.withColumn(name, F.transform(starts, pair))
-    return docs.drop(pieces, items, firsts, repeats, begins, every, two)
+    return docs.drop(pieces, items, firsts, repeats, begins, laters, every, two)
 
 
 def likeness(a: str, b: str) -> Column:
