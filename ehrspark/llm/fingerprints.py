@@ -8,15 +8,18 @@ of equal pairs follows the edit distance and not only the common words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_CHARS = 10
 #: Runs are cut from pieces of a text that begin so many characters apart, as reaching a character means passing all before it.
-PIECE_CHARS = 32
-#: An item packed into a long: 36 bits of hash, whose first 6 are its class, and 28 bits of place in the text.
-PLACE_BITS, CLASS_SHIFT = 28, 58
-PLACE_MASK = (1 << PLACE_BITS) - 1
+PIECE_CHARS = 31
+#: An item packed into a long: 36 bits of hash, whose first 6 are its class, and 28 bits of place in the text. The last 5 of
+#: these count from 1 within a piece, so that a place is put together from bits; sums, checked for overflow, take longer.
+PLACE_BITS, CLASS_SHIFT, IN_PIECE_BITS = 28, 58, 5
+PLACE_MASK, CLASS_MASK, IN_PIECE_MASK = ((1 << bits) - 1 for bits in (PLACE_BITS, CLASS_SHIFT, IN_PIECE_BITS))
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -35,19 +38,28 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     docs = docs.withColumn(pieces, F.when(F.length(whole) < RUN_CHARS, F.array(whole)).otherwise(F.regexp_extract_all(whole, F.lit(overlapping), F.lit(1))))
 
     def runs(piece: Column, number: Column) -> Column:
-        def item(i: Column) -> Column:
-            return F.shiftleft(F.xxhash64(F.substring(piece, i + 1, F.lit(RUN_CHARS))), PLACE_BITS).bitwiseOR((number * PIECE_CHARS + i).cast("long"))
+        def item(place: Column) -> Column:
+            run = F.substring(piece, place.bitwiseAND(F.lit(IN_PIECE_MASK)), F.lit(RUN_CHARS))
+            return F.shiftleft(F.xxhash64(run), PLACE_BITS).bitwiseOR(place.cast("long"))
+
+        start = F.shiftleft(number, IN_PIECE_BITS).bitwiseOR(F.lit(1))
+        return F.transform(F.sequence(start, start + F.greatest(F.length(piece) - RUN_CHARS, F.lit(0))), item)
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.length(piece) - RUN_CHARS, F.lit(0))), item)
+    def items_of(piece: Column, number: Column) -> Column:
+        # Bytes are reached at once, characters only by passing those before them; pieces of one-byte characters hash alike as either.
+        as_bytes = F.get(F.transform(F.array(piece.cast("binary")), lambda piece: runs(piece, number)), F.lit(0))
+        return F.when(F.length(piece) == F.octet_length(piece), as_bytes).otherwise(runs(piece, number))
 
-    # Bytes are reached at once, characters only by passing those before them; texts of one-byte characters hash alike as either.
-    as_bytes = F.transform(F.transform(pieces, lambda piece: piece.cast("binary")), runs)
-    one_byte = F.length(whole) == F.octet_length(whole)
-    docs = docs.withColumn(items, F.sort_array(F.flatten(F.when(one_byte, as_bytes).otherwise(F.transform(pieces, runs)))))
+    docs = docs.withColumn(items, F.sort_array(F.flatten(F.transform(pieces, items_of))))
 
     # Equal runs now stand together in the order of the text. The first keeps its hash, later ones get a new one.
-    docs = docs.withColumn(firsts, F.concat(F.slice(items, 1, 1), F.filter(items, lambda x, i: differs(x, F.get(items, i - 1), PLACE_BITS))))
-    docs = docs.withColumn(repeats, F.array_except(items, firsts))
+    def behind(sorted_items: str, n: int, keeps: Callable[[Column, Column], Column]) -> Column:
+        """The items that ``keeps`` accepts, given the item ``n`` places before and the item itself."""
+        later = F.slice(sorted_items, F.lit(n + 1), F.size(sorted_items))
+        return F.array_compact(F.zip_with(sorted_items, later, lambda before, x: F.when(keeps(before, x), x)))
+
+    docs = docs.withColumn(repeats, behind(items, 1, lambda before, x: x <= before.bitwiseOR(F.lit(PLACE_MASK))))
+    docs = docs.withColumn(firsts, F.array_except(items, repeats))
     is_begin = lambda i: F.coalesce(differs(F.get(repeats, i), F.get(repeats, i - 1), PLACE_BITS), F.lit(True))
     docs = docs.withColumn(begins, F.filter(F.sequence(F.lit(0), F.size(repeats)), is_begin))
 
@@ -61,7 +73,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     later = F.flatten(F.transform(F.slice(begins, F.lit(1), F.size(begins) - 1), renumbered))
 
     def two_of_each(sorted_items: str) -> Column:
-        return F.concat(F.slice(sorted_items, 1, 2), F.filter(sorted_items, lambda x, i: differs(x, F.get(sorted_items, i - 2), CLASS_SHIFT)))
+        return F.concat(F.slice(sorted_items, 1, 2), behind(sorted_items, 2, lambda before, x: x > before.bitwiseOR(F.lit(CLASS_MASK))))
 
     # Both lists are cut to two items of each class before they are merged, so that the long one is sorted only once.
     docs = docs.withColumn(laters, F.sort_array(later))

@@ -271,7 +271,7 @@ def test_words_across_pieces_hash_alike():
 
 def test_fingerprints_take_numbered_runs_of_characters(spark):
     """Runs, their places and their numbers against a plain recount, at every length around the pieces' ends."""
-    texts = [made_up(40, 7)[:n] for n in (0, 1, 9, 10, 11, 41, 42, 43, 73, 74, 120)] + ["日本語😀é" * 30, "a" * 100, "line\nends " * 9]
+    texts = [made_up(40, 7)[:n] for n in (0, 1, 9, 10, 11, 40, 41, 42, 43, 71, 72, 73, 74, 120)] + ["日本語😀é" * 30, "a" * 100, "line\nends " * 9, made_up(30, 8) + "é日" + made_up(30, 8)]
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, a string")
     got = {r.id: r.f for r in with_fingerprint(frame, "a", "f").collect()}
     runs = [(k, place, t[place : place + 10]) for k, t in enumerate(texts) for place in range(max(1, len(t) - 9))]
@@ -294,3 +294,11 @@ def test_fingerprints_take_numbered_runs_of_characters(spark):
         values = spark.createDataFrame([(c[0], c[-1], len(c)) for c in chosen], "a long, b long, n int")
         value = "((if(n = 1, xxhash64(a), xxhash64(a, b)) >>> 32) | shiftleft((a >> 30) & 63, 32)) as v"
         assert sorted(r.v for r in values.selectExpr(value).collect()) == sorted(got[k]), texts[k]
+
+
+def test_fingerprints_do_no_checked_arithmetic_for_each_character(spark):
+    """Sums and products are checked for overflow, which takes longer than hashing a run; bits do for places."""
+    frame = with_fingerprint(spark.createDataFrame([(made_up(40, 7),)], "a string"), "a", "f")
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    per_run = re.findall(r"lambdafunction\(\((shiftleft\(xxhash64\(substring.*?), lambda", plan)
+    assert per_run and not any(re.search(r" [-+*] ", x) for x in per_run), per_run
